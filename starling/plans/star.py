@@ -54,13 +54,10 @@ def build_users(events: DataFrame) -> DataFrame:
     return keep_first(src, ["user_id"], order).drop("ts")
 
 
-def build_songs(catalogue: DataFrame) -> DataFrame:
-    """One row per catalogue song id, from its record with the highest year.
-
-    Year 0 is an ordinary value and a NULL year ranks above every number. Ties
-    fall to the smallest (title, artist_id, duration), NULLs last. The duration
-    is narrowed to DECIMAL(10,5), halves away from zero.
-    """
+def songs_source(catalogue: DataFrame) -> DataFrame:
+    """Song winners before narrowing: per song id, the record with the highest
+    year; year 0 is an ordinary value and a NULL year ranks above every number.
+    Ties fall to the smallest (title, artist_id, duration), NULLs last."""
     src = catalogue.where(F.col("song_id").isNotNull()).select(
         "song_id", "title", "artist_id", "year", "duration"
     )
@@ -70,7 +67,13 @@ def build_songs(catalogue: DataFrame) -> DataFrame:
         F.col("artist_id").asc_nulls_last(),
         F.col("duration").asc_nulls_last(),
     ]
-    return keep_first(src, ["song_id"], order).select(
+    return keep_first(src, ["song_id"], order)
+
+
+def build_songs(catalogue: DataFrame) -> DataFrame:
+    """One row per catalogue song id; duration narrowed to DECIMAL(10,5), halves
+    away from zero."""
+    return songs_source(catalogue).select(
         "song_id", "title", "artist_id", "year",
         round_half_up_decimal("duration", 10, 5).alias("duration"),
     )
