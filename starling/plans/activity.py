@@ -268,3 +268,114 @@ def profile_staged_log(events: DataFrame) -> DataFrame:
         .alias("empty_strings"),
     )
 
+
+
+# Reference SQL (DuckDB) over the activity log. `event_day` is the UTC date of
+# 1970-01-01 plus floor(ts / 1000) seconds.
+_DAY = "CAST(make_timestamp(CAST(floor(ts / 1000.0) AS BIGINT) * 1000000) AS DATE)"
+_EVENT_COLS = ", ".join(EVENT_COLUMNS)
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS activity_date, COUNT(DISTINCT userId) AS active_users,
+       COUNT(DISTINCT userId) FILTER (WHERE page = 'NextSong') AS playing_users,
+       COUNT(DISTINCT userId) FILTER (WHERE level = 'paid') AS paid_users
+FROM log_events WHERE userId IS NOT NULL GROUP BY 1"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT userId AS user_id, sessionId AS session_id, MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       COUNT(*) AS actions, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COALESCE(SUM(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listening_seconds,
+       COUNT(DISTINCT (song, artist)) FILTER (WHERE page = 'NextSong' AND song IS NOT NULL
+                                              AND artist IS NOT NULL) AS tracks
+FROM (SELECT DISTINCT {_EVENT_COLS} FROM log_events WHERE userId IS NOT NULL)
+GROUP BY 1, 2"""
+
+LISTENING_TIME_BY_USER_SQL = f"""
+SELECT userId AS user_id, COUNT(*) AS plays, COALESCE(SUM(length), 0.0) AS listening_seconds,
+       COUNT(DISTINCT (song, artist)) FILTER (WHERE song IS NOT NULL AND artist IS NOT NULL) AS tracks,
+       MIN(ts) AS first_play_ts, MAX(ts) AS last_play_ts
+FROM (SELECT DISTINCT {_EVENT_COLS} FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL)
+GROUP BY 1"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT log_file, file_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE event_date < file_date) AS late_rows,
+       COUNT(*) FILTER (WHERE event_date > file_date) AS early_rows,
+       CAST(MAX(file_date - event_date) FILTER (WHERE event_date < file_date) AS INTEGER) AS max_late_days
+FROM (SELECT log_file, CAST(regexp_extract(log_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS file_date,
+             {_DAY} AS event_date FROM log_events)
+GROUP BY 1, 2"""
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT (SELECT COUNT(*) FROM log_events) AS rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM log_events)) AS distinct_rows,
+       (SELECT COUNT(*) FROM log_events WHERE page = 'NextSong') AS plays,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT {_EVENT_COLS} FROM log_events WHERE page = 'NextSong')) AS distinct_plays,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT {_EVENT_COLS.replace('ts,', 'floor(ts / 1000.0) AS ts,')}
+                              FROM log_events WHERE page = 'NextSong')) AS second_plays"""
+
+CONCURRENT_SESSIONS_SQL = """
+WITH sessions AS (
+    SELECT userId, sessionId, MIN(ts) AS s, MAX(ts) AS e FROM log_events
+    WHERE userId IS NOT NULL GROUP BY 1, 2),
+points AS (SELECT userId, s AS t, 1 AS d FROM sessions UNION ALL SELECT userId, e AS t, -1 AS d FROM sessions),
+sweep AS (SELECT userId, SUM(d) OVER (PARTITION BY userId ORDER BY t, d DESC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open FROM points),
+peak AS (SELECT userId, MAX(open) AS max_concurrent FROM sweep GROUP BY userId)
+SELECT p.userId AS user_id, (SELECT COUNT(*) FROM sessions s WHERE s.userId = p.userId) AS sessions,
+       CAST(p.max_concurrent AS BIGINT) AS max_concurrent
+FROM peak p WHERE p.max_concurrent >= 2"""
+
+PAGE_COUNTS_SQL = """
+SELECT page, auth, COUNT(*) AS actions, COUNT(DISTINCT userId) AS listeners FROM log_events GROUP BY 1, 2"""
+
+ERROR_RATE_BY_DAY_SQL = f"""
+SELECT {_DAY} AS activity_date, COUNT(*) AS actions,
+       COUNT(*) FILTER (WHERE status = 404 OR page = 'Error') AS errors,
+       CAST(COUNT(*) FILTER (WHERE status = 404 OR page = 'Error') AS DOUBLE) / COUNT(*) AS error_share
+FROM log_events GROUP BY 1"""
+
+TIER_CONVERSION_SQL = """
+WITH p AS (SELECT userId, ts, level FROM log_events
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND level IS NOT NULL),
+per_user AS (
+    SELECT userId,
+           arg_min(level, (ts, level)) AS first_level,
+           arg_max(level, (ts, level)) AS last_level,
+           COUNT(DISTINCT level) >= 2 AS changed
+    FROM p GROUP BY userId)
+SELECT first_level, last_level, COUNT(*) AS listeners, COUNT(*) FILTER (WHERE changed) AS changed
+FROM per_user GROUP BY 1, 2"""
+
+REGISTRATION_LAG_SQL = """
+SELECT user_id, registered_ms, first_play_ts,
+       CAST(floor((first_play_ts - registered_ms) / 86400000.0) AS BIGINT) AS lag_days
+FROM (SELECT userId AS user_id, CAST(MIN(floor(registration)) AS BIGINT) AS registered_ms,
+             MIN(ts) FILTER (WHERE page = 'NextSong') AS first_play_ts
+      FROM log_events WHERE userId IS NOT NULL GROUP BY 1)
+WHERE first_play_ts IS NOT NULL"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH p AS (SELECT userId, ts, level, COUNT(*) AS n
+           FROM (SELECT DISTINCT {_EVENT_COLS} FROM log_events
+                 WHERE page = 'NextSong' AND userId IS NOT NULL AND level IS NOT NULL)
+           GROUP BY 1, 2, 3),
+f AS (SELECT *, CASE WHEN LAG(level) OVER w IS NULL OR LAG(level) OVER w <> level THEN 1 ELSE 0 END AS new
+      FROM p WINDOW w AS (PARTITION BY userId ORDER BY ts, level)),
+s AS (SELECT *, SUM(new) OVER (PARTITION BY userId ORDER BY ts, level
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell FROM f),
+g AS (SELECT userId, spell, MIN(level) AS level, MIN(ts) AS valid_from, SUM(n) AS plays FROM s GROUP BY 1, 2)
+SELECT userId AS user_id, level, valid_from,
+       LEAD(valid_from) OVER (PARTITION BY userId ORDER BY spell) AS valid_to, CAST(plays AS BIGINT) AS plays
+FROM g"""
+
+GAP_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_EVENT_COLS} FROM log_events WHERE userId IS NOT NULL),
+f AS (SELECT userId, ts, page,
+             CASE WHEN ts - LAG(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS new
+      FROM d),
+s AS (SELECT *, SUM(new) OVER (PARTITION BY userId ORDER BY ts
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS win FROM f)
+SELECT userId AS user_id, MIN(ts) AS window_start, MAX(ts) AS window_end, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM s GROUP BY userId, win"""

@@ -57,3 +57,36 @@ def unmatched_tracks(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count_distinct("userId").alias("listeners"),
         F.count_distinct("length").alias("lengths"),
     )
+
+
+# Reference SQL (DuckDB) over the catalogue and activity log.
+CATALOGUE_CONFLICTS_SQL = """
+SELECT song_id, COUNT(*) AS records,
+       COUNT(DISTINCT (num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+                       artist_name, song_id, title, duration, year)) AS versions,
+       COUNT(DISTINCT year) AS years, COUNT(DISTINCT title) AS titles,
+       COUNT(DISTINCT artist_name) AS artist_names
+FROM song_catalogue WHERE song_id IS NOT NULL GROUP BY song_id
+HAVING COUNT(DISTINCT (num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+                       artist_name, song_id, title, duration, year)) > 1"""
+
+ARTIST_NAME_VARIANTS_SQL = """
+SELECT artist_id, CAST(COUNT(DISTINCT artist_name) AS BIGINT) AS variant_count,
+       list_sort(list(DISTINCT artist_name)) AS names
+FROM song_catalogue WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY artist_id HAVING COUNT(DISTINCT artist_name) >= 2"""
+
+SHARED_RECORDINGS_SQL = """
+SELECT title, artist_name, duration, CAST(COUNT(DISTINCT song_id) AS BIGINT) AS id_count,
+       list_sort(list(DISTINCT song_id)) AS song_ids
+FROM song_catalogue
+WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+GROUP BY title, artist_name, duration HAVING COUNT(DISTINCT song_id) >= 2"""
+
+UNMATCHED_TRACKS_SQL = """
+SELECT song, artist, COUNT(*) AS plays, COUNT(DISTINCT userId) AS listeners, COUNT(DISTINCT length) AS lengths
+FROM log_events e
+WHERE page = 'NextSong' AND NOT EXISTS (
+    SELECT 1 FROM song_catalogue c
+    WHERE e.song = c.title AND e.artist = c.artist_name AND e.length = c.duration)
+GROUP BY song, artist"""
