@@ -405,3 +405,7 @@ def shared_recordings(spark, d):
 
 def unmatched_tracks(spark, d):
     return catalogue.unmatched_tracks(events(spark, d), song_records(spark, d))
+
+
+def merge_song_records(spark, d):
+    return pipeline.merge_song_records(new_store(spark), song_records(spark, d), song_docs(spark, d))

@@ -170,3 +170,23 @@ def layout_star_tables(store: TableStore, events: DataFrame, catalogue: DataFram
     """Store the star with its physical layout: fact and users bucketed alike by
     user_id, every table sorted on its sort key."""
     return build_star(store, events, catalogue, layout=True)
+
+
+def merge_song_records(store: TableStore, catalogue: DataFrame, docs: DataFrame) -> DataFrame:
+    """Build songs from the staged catalogue, then upsert the accepted records of
+    newly delivered documents: a new song id is inserted, a present one is
+    replaced when the new record wins the build order (highest year, NULL
+    highest). Bad documents go to the catalogue quarantine."""
+    from starling.operators.dedup import keep_first
+    from starling.streaming.common import replace_keys
+
+    store.write(star.build_songs(catalogue), "songs")
+    good, bad = load_song_json_quarantine(docs)
+    store.write(bad, SONG_QUARANTINE, "append")
+    incoming = star.build_songs(good.drop("path"))
+    current = store.table("songs").join(incoming.select("song_id"), "song_id", "left_semi")
+    order = [F.col("year").desc_nulls_first(), F.col("title").asc_nulls_last(),
+             F.col("artist_id").asc_nulls_last(), F.col("duration").asc_nulls_last()]
+    winners = keep_first(current.unionByName(incoming), ["song_id"], order)
+    replace_keys(store, "songs", winners, ["song_id"])
+    return store.table("songs")
