@@ -224,11 +224,10 @@ def restart_etl_after_stop(spark: SparkSession, d: str, stop_after: str = "artis
 
 
 def quality_gate(spark: SparkSession, d: str) -> DataFrame:
-    ev, cat = events(spark, d), song_records(spark, d)
-    sp = star.build_songplays(ev, cat)
-    tables = {"users": star.build_users(ev), "songs": star.build_songs(cat),
-              "artists": star.build_artists(cat), "songplays": sp, "time": star.build_time(sp)}
-    return quality.run_quality_checks(tables)
+    """Build and store the star, then run the 15 checks on the stored tables."""
+    store = new_store(spark)
+    pipeline.build_star(store, events(spark, d), song_records(spark, d))
+    return pipeline.validate(store)
 
 
 def songs_without_artist(spark: SparkSession, d: str) -> DataFrame:

@@ -23,10 +23,13 @@ def with_surrogate_key(
     start: int = 0,
     buckets: int | None = None,
     materialize: bool = True,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Number the rows of `df` densely from `start`, as BIGINT column `key_name`.
 
-    Rows must be distinct over `order_cols`. Each row falls in a hash bucket of
+    Rows must be distinct over `order_cols`, or `dedupe` must be set: the rows
+    are then hash-partitioned by bucket and made distinct within it, so the
+    distinct and the numbering share one shuffle. Each row falls in a hash bucket of
     its `order_cols`; within a bucket, rows are numbered in the total order of
     `order_cols`, and each bucket is shifted by the number of rows in all lower
     buckets. The offsets table has exactly `buckets` rows, so broadcasting it is
@@ -35,16 +38,22 @@ def with_surrogate_key(
     """
     n = buckets or default_buckets(df)
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
+    if dedupe:
+        # Partitioned by bucket, the distinct needs no further exchange: the
+        # bucket is one of its grouping columns.
+        bucketed = bucketed.repartition(n, "_bucket").distinct()
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     if materialize:
-        bucketed = cut_lineage(bucketed)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        # Numbered rows are checkpointed once; the per-bucket counts and the
+        # final offset join both read the checkpoint without another shuffle.
+        numbered = cut_lineage(numbered)
+    counts = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # `counts` holds at most `n` rows: one partition is enough for the running sum.
     offsets = counts.select(
         "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset")
     )
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
         key_name, (F.lit(start) + F.col("_offset") + F.col("_rn") - 1).cast("bigint")
     )

@@ -118,12 +118,7 @@ def song_lookup(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return catalogue_lookup(p, catalogue)
 
 
-def songplay_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The distinct play fact rows, without the surrogate key.
-
-    Time is truncated to the second before the distinct, which ignores the item
-    index and the title, so same-second repeats collapse into one play.
-    """
+def _songplay_projection(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     looked_up = song_lookup(events, catalogue)
     return looked_up.select(
         epoch_ms_to_second("ts").alias("start_time"),
@@ -134,15 +129,28 @@ def songplay_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    )
+
+
+def songplay_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The distinct play fact rows, without the surrogate key.
+
+    Time is truncated to the second before the distinct, which ignores the item
+    index and the title, so same-second repeats collapse into one play.
+    """
+    return _songplay_projection(events, catalogue).distinct()
 
 
 def build_songplays(events: DataFrame, catalogue: DataFrame, start_id: int = 0,
                     materialize: bool = True) -> DataFrame:
-    """The play fact with a dense 64-bit `songplay_id` from `start_id`."""
-    rows = songplay_rows(events, catalogue)
+    """The play fact with a dense 64-bit `songplay_id` from `start_id`.
+
+    The distinct runs inside the numbering's hash buckets, so building the
+    keyed fact shuffles the looked-up plays once.
+    """
+    rows = _songplay_projection(events, catalogue)
     keyed = with_surrogate_key(rows, "songplay_id", SONGPLAY_COLUMNS, start=start_id,
-                               materialize=materialize)
+                               materialize=materialize, dedupe=True)
     return keyed.select("songplay_id", *SONGPLAY_COLUMNS)
 
 
