@@ -408,3 +408,25 @@ def unmatched_tracks(spark, d):
 
 def merge_song_records(spark, d):
     return pipeline.merge_song_records(new_store(spark), song_records(spark, d), song_docs(spark, d))
+
+
+# -- graph and learned models --------------------------------------------------------
+
+def artist_transition_rank(spark, d):
+    from starling.plans import graph
+    return graph.artist_transition_rank(songplay_rows(spark, d))
+
+
+def recommend_songs(spark, d):
+    from starling.plans import learning
+    return learning.recommend_songs(songplay_rows(spark, d))
+
+
+def predict_upgrade(spark, d):
+    from starling.plans import learning
+    return learning.predict_upgrade(log_events(spark, d))
+
+
+def listener_segments(spark, d):
+    from starling.plans import learning
+    return learning.listener_segments(log_events(spark, d))
