@@ -97,7 +97,7 @@ def load_log_json(spark: SparkSession, d: str) -> DataFrame:
 
 def load_log_json_quarantine(spark: SparkSession, d: str) -> DataFrame:
     store = new_store(spark)
-    good, bad = _load_log_json_quarantine(log_lines(spark, d), log_paths(spark, d))
+    good, bad = _load_log_json_quarantine(log_lines(spark, d), log_paths(spark, d), materialize=True)
     store.write(good.drop("log_file", "line_no"), "events_data")
     store.write(bad, pipeline.LOG_QUARANTINE)
     return good
@@ -114,7 +114,7 @@ def load_song_json(spark: SparkSession, d: str) -> DataFrame:
 
 def load_song_json_quarantine(spark: SparkSession, d: str) -> DataFrame:
     store = new_store(spark)
-    good, bad = _load_song_json_quarantine(song_docs(spark, d))
+    good, bad = _load_song_json_quarantine(song_docs(spark, d), materialize=True)
     store.write(good.drop("path"), "song_data")
     store.write(bad, pipeline.SONG_QUARANTINE)
     return good

@@ -49,8 +49,8 @@ def load_staging(store: TableStore, lines: DataFrame, paths: Sequence[str], docs
 def load_staging_quarantined(store: TableStore, lines: DataFrame, paths: Sequence[str],
                              docs: DataFrame) -> DataFrame:
     """Load good lines and documents to staging and bad ones to quarantine tables."""
-    good_lines, bad_lines = load_log_json_quarantine(lines, paths)
-    good_docs, bad_docs = load_song_json_quarantine(docs)
+    good_lines, bad_lines = load_log_json_quarantine(lines, paths, materialize=True)
+    good_docs, bad_docs = load_song_json_quarantine(docs, materialize=True)
     counts = [
         ("events_data", store.write(good_lines.drop("log_file", "line_no"), "events_data")),
         (LOG_QUARANTINE, store.write(bad_lines, LOG_QUARANTINE)),
@@ -181,7 +181,7 @@ def merge_song_records(store: TableStore, catalogue: DataFrame, docs: DataFrame)
     from starling.streaming.common import replace_keys
 
     store.write(star.build_songs(catalogue), "songs")
-    good, bad = load_song_json_quarantine(docs)
+    good, bad = load_song_json_quarantine(docs, materialize=True)
     store.write(bad, SONG_QUARANTINE, "append")
     incoming = star.build_songs(good.drop("path"))
     current = store.table("songs").join(incoming.select("song_id"), "song_id", "left_semi")
