@@ -430,3 +430,8 @@ def predict_upgrade(spark, d):
 def listener_segments(spark, d):
     from starling.plans import learning
     return learning.listener_segments(log_events(spark, d))
+
+
+def similar_songs(spark, d):
+    from starling.plans import similarity
+    return similarity.similar_songs(songplay_rows(spark, d))
