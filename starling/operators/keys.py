@@ -11,9 +11,14 @@ from starling.operators.lineage import cut_lineage
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Number of numbering buckets: a few per shuffle partition."""
+    """Number of numbering buckets: at least the shuffle partition count.
+
+    Buckets only bound how many rows one numbering window sorts; adaptive
+    execution packs small buckets into fewer tasks, so many buckets cost
+    nothing on small data.
+    """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 4 * parts)
+    return max(1024, parts)
 
 
 def with_surrogate_key(
@@ -41,7 +46,7 @@ def with_surrogate_key(
     if dedupe:
         # Partitioned by bucket, the distinct needs no further exchange: the
         # bucket is one of its grouping columns.
-        bucketed = bucketed.repartition(n, "_bucket").distinct()
+        bucketed = bucketed.repartition("_bucket").distinct()
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     if materialize:

@@ -4,8 +4,9 @@ Edges come from consecutive plays within a (listener, session): a window over
 each session (sessions are short, so no window partition grows with the log),
 then edge weights are summed with map-side partial aggregation. PageRank runs
 as repeated distributed joins of the rank vector with the transition table;
-the transition table is cached once, partitioned by source, and the rank
-lineage is cut with a reliable checkpoint every few iterations.
+the transition table is cached once, partitioned by source, each iteration
+is a single action, and the rank lineage is cut with a reliable checkpoint
+every few iterations.
 """
 
 from __future__ import annotations
@@ -33,37 +34,41 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """Stationary PageRank (id, rank): each node passes `damping` of its rank
     along out-edges in proportion to weight; nodes without out-edges spread it
-    evenly over all nodes; every node receives (1 - damping) / N. Iterates until
-    the L1 change is below `tol`."""
-    spark = nodes.sparkSession
+    evenly over all nodes; every node also receives (1 - damping) / N.
+    Iterates until the L1 change is below `tol`.
+
+    Each iteration is one action: the same aggregation yields the L1 change and
+    the next rank mass held by nodes without out-edges.
+    """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     trans = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-             .repartition(parts, "src").cache())
-    has_out = out_w.select(F.col("src").alias("id")).cache()
-    nodes = nodes.repartition(parts, "id").cache()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+             .repartition("src").cache())
+    flagged = (nodes.join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out")), "id", "left")
+               .select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out")))
+    flagged = cut_lineage(flagged)
+    ranks = flagged.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        dangling = ranks.join(has_out, "id", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_c")))
-        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(base + damping * dangling / n)
-                              + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank")))
+        new = (flagged.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+               .select("id", "has_out", (F.lit(base + damping * dangling / n)
+                                         + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        delta, dangling = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
+                           .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
+                                F.sum(F.when(~F.col("has_out"), F.col("rank")))).first())
+        dangling = dangling or 0.0
         ranks.unpersist()
         ranks = new
         if delta is not None and delta < tol:
             break
     trans.unpersist()
-    has_out.unpersist()
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def artist_transition_rank(songplays: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -75,16 +80,3 @@ def artist_transition_rank(songplays: DataFrame, damping: float = 0.85, tol: flo
     return ranks.join(out_w, "id", "left").select(
         F.col("id").alias("artist_id"), "rank", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
 
-
-# Reference SQL (DuckDB) for the transition edges behind the rank: per artist,
-# the summed weight of its out-edges.
-TRANSITION_OUT_WEIGHT_SQL = """
-WITH sp AS (SELECT DISTINCT CAST(floor(ts / 1000.0) AS BIGINT) AS sec, e.userId AS user_id, e.level,
-                   c.song_id, c.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
-            FROM log_events e LEFT JOIN song_catalogue c
-              ON e.song = c.title AND e.artist = c.artist_name AND e.length = c.duration
-            WHERE e.page = 'NextSong'),
-steps AS (SELECT artist_id AS src,
-                 LEAD(artist_id) OVER (PARTITION BY user_id, session_id ORDER BY sec, artist_id) AS dst
-          FROM sp WHERE artist_id IS NOT NULL)
-SELECT src AS artist_id, COUNT(*) AS out_weight FROM steps WHERE dst IS NOT NULL AND dst <> src GROUP BY src"""
