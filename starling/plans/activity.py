@@ -36,12 +36,20 @@ def _day_chunk(ts: Column) -> Column:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    """Per UTC date: listeners with any action, with a play, and on the paid tier."""
+    """Per UTC date: listeners with any action, with a play, and on the paid tier.
+
+    Rows are first reduced to one per (date, listener) with map-side partial
+    aggregation; the three listener counts are then plain sums, so no listener
+    set is expanded once per distinct count.
+    """
     src = events.where(F.col("userId").isNotNull())
-    return src.groupBy(epoch_ms_to_date("ts").alias("activity_date")).agg(
-        F.count_distinct("userId").alias("active_users"),
-        F.count_distinct(F.when(is_play(), F.col("userId"))).alias("playing_users"),
-        F.count_distinct(F.when(F.col("level") == "paid", F.col("userId"))).alias("paid_users"),
+    per_listener = src.groupBy(epoch_ms_to_date("ts").alias("activity_date"), "userId").agg(
+        F.max(is_play().cast("int")).alias("_played"),
+        F.max((F.col("level") == "paid").cast("int")).alias("_paid"))
+    return per_listener.groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.coalesce(F.sum("_played"), F.lit(0)).cast("bigint").alias("playing_users"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast("bigint").alias("paid_users"),
     )
 
 

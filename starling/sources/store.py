@@ -86,8 +86,9 @@ class TableStore:
 
     # -- writing --------------------------------------------------------------
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", spec: TableSpec | None = None,
-              layout: bool = False) -> int:
-        """Store `df` as table `name` and return the number of rows written.
+              layout: bool = False, count: bool = True) -> int | None:
+        """Store `df` as table `name` and return the number of rows written
+        (None when `count` is off, which saves reading the new segment back).
 
         With a spec (default: the declared spec of `name`, if any) the rows are
         cast and guarded first. With `layout`, the segment is hash-distributed
@@ -109,7 +110,7 @@ class TableStore:
         if layout and spec is not None and spec.distribute_by:
             w = w.bucketBy(self.buckets, spec.distribute_by).sortBy(*spec.sort_by)
         w.saveAsTable(self._segment_table(name, seg))
-        written = self.spark.table(self._segment_table(name, seg)).count()
+        written = self.spark.table(self._segment_table(name, seg)).count() if count else None
         keep = self.segments(name) if mode == "append" else []
         self._publish(name, keep + [seg])
         return written
