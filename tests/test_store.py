@@ -60,3 +60,24 @@ def test_sql_over_stored_tables(spark, store):
     out = store.sql("SELECT level, COUNT(*) AS n FROM users GROUP BY level").collect()
     assert [(r.level, r.n) for r in out] == [("free", 2)]
     assert store.table("users").where(F.col("last_name").isNull()).count() == 1
+
+
+def test_layout_co_locates_fact_and_users(spark, sf001):
+    from starling import jobs
+    from starling.plans import pipeline
+
+    store = jobs.new_store(spark)
+    counts = {r.table_name: r.row_count for r in pipeline.layout_star_tables(
+        store, jobs.events(spark, sf001), jobs.song_records(spark, sf001)).collect()}
+    assert counts["songplays"] == jobs.songplay_rows(spark, sf001).count()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.table("songplays").join(store.table("users"), "user_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == counts["songplays"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
