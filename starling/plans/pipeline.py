@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.dedup import keep_first
 from starling.plans import quality, reports, star
 from starling.schemas import STAR_BUILD_ORDER, STAR_TABLES
 from starling.sources.log_json import load_log_json, load_log_json_quarantine
@@ -177,9 +178,6 @@ def merge_song_records(store: TableStore, catalogue: DataFrame, docs: DataFrame)
     newly delivered documents: a new song id is inserted, a present one is
     replaced when the new record wins the build order (highest year, NULL
     highest). Bad documents go to the catalogue quarantine."""
-    from starling.operators.dedup import keep_first
-    from starling.streaming.common import replace_keys
-
     store.write(star.build_songs(catalogue), "songs")
     good, bad = load_song_json_quarantine(docs, materialize=True)
     store.write(bad, SONG_QUARANTINE, "append")
@@ -188,5 +186,5 @@ def merge_song_records(store: TableStore, catalogue: DataFrame, docs: DataFrame)
     order = [F.col("year").desc_nulls_first(), F.col("title").asc_nulls_last(),
              F.col("artist_id").asc_nulls_last(), F.col("duration").asc_nulls_last()]
     winners = keep_first(current.unionByName(incoming), ["song_id"], order)
-    replace_keys(store, "songs", winners, ["song_id"])
+    store.upsert(winners, "songs", ["song_id"])
     return store.table("songs")

@@ -121,6 +121,22 @@ class TableStore:
             f"CREATE OR REPLACE VIEW {self.qualified(name)} "
             f"TBLPROPERTIES ('{_SEGMENTS_PROP}' = '{','.join(segs)}') AS {body}")
 
+    def upsert(self, fresh: DataFrame, name: str, keys: list[str] | tuple[str, ...]) -> None:
+        """Rows of `fresh` replace stored rows with the same keys (NULLs equal);
+        other stored rows stay. The merged table is published atomically."""
+        if self.exists(name):
+            old = self.table(name)
+            o, f = old.alias("o"), fresh.select(*keys).distinct().alias("f")
+            cond = None
+            for k in keys:
+                e = o[k].eqNullSafe(f[k])
+                cond = e if cond is None else cond & e
+            kept = o.join(f, cond, "left_anti").select(*old.columns)
+            merged = kept.unionByName(fresh.select(*old.columns))
+        else:
+            merged = fresh
+        self.write(merged, name, "overwrite", count=False)
+
     def create_empty(self, spec: TableSpec) -> None:
         """Create `spec.name` as an empty table if it does not exist yet."""
         if not self.exists(spec.name):
