@@ -3,6 +3,7 @@
 from starling.functions.calendar import (
     epoch_ms_to_date,
     epoch_ms_to_second,
+    hour_start,
     iso_week,
     iso_week_year,
     time_parts,
@@ -15,6 +16,7 @@ from starling.functions.numbers import round_half_up_decimal, share_pct
 __all__ = [
     "epoch_ms_to_date",
     "epoch_ms_to_second",
+    "hour_start",
     "iso_week",
     "iso_week_year",
     "time_parts",

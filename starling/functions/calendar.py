@@ -49,8 +49,26 @@ def iso_week_year(ts: Column | str) -> Column:
 
 
 def week_monday(ts: Column | str) -> Column:
-    """Date of the Monday that starts the week containing `ts`."""
-    return F.date_trunc("week", ts).cast("date")
+    """Date of the Monday that starts the week containing `ts` (date arithmetic,
+    so no time zone is involved)."""
+    d = F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """`ts` truncated to the whole hour, as TIMESTAMP_NTZ.
+
+    Built from its calendar parts: `date_trunc` would return a zoned timestamp
+    and move the hour with the session time zone.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def seconds_since_epoch(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, zone-free."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), t)
 
 
 def time_parts(start_time: Column | str) -> list[Column]:
