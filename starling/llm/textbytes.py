@@ -15,6 +15,9 @@ SLICE_BYTES = 1 << 22
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
 
+# All of ASCII but letters and digits.
+IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -81,9 +84,10 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return column.cast(pa.binary())
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between white space in all texts, and each text's bounds in them."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between gap bytes in all texts, and each text's bounds in them."""
+    inside = ~is_gap[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     starts_text = bounds[:-1][bounds[:-1] < len(data)]
