@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     count never grows, and the edges never leave the cluster. Edges with a null
     end and loops are ignored.
     """
-    edges = edges.toDF("a", "b").filter("a <> b").distinct()
+    edges = cut_lineage(edges.toDF("a", "b").filter("a <> b").distinct())
     before = None
     while True:
         edges = cut_lineage(_star(_star(edges, large=True), large=False))
