@@ -160,7 +160,7 @@ class TableStore:
         """Expose every stored table under its plain name as a temporary view for SQL."""
         for row in self.spark.sql(f"SHOW VIEWS IN {self.database}").collect():
             n = row["viewName"]
-            if not n.startswith("_"):
+            if not row["isTemporary"] and not n.startswith("_"):
                 self.table(n).createOrReplaceTempView(n)
 
     def sql(self, statement: str) -> DataFrame:
