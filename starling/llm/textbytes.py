@@ -57,7 +57,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which `span_hashes` gets the hash of any span of `data`."""
-    powers = _powers(max(SLICE_BYTES * 2, 1 << int(len(data)).bit_length()))[0]
+    powers = _powers(max(SLICE_BYTES, 1 << len(data).bit_length()))[0]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
     return sums
@@ -65,7 +65,7 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans' bytes, equal for equal bytes wherever they stand."""
-    inverse = _powers(max(SLICE_BYTES * 2, 1 << int(len(sums) - 1).bit_length()))[1]
+    inverse = _powers(max(SLICE_BYTES, 1 << (len(sums) - 1).bit_length()))[1]
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
