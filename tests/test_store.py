@@ -81,3 +81,10 @@ def test_layout_co_locates_fact_and_users(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_sql_beside_an_unrelated_temp_view(spark, store):
+    spark.range(3).createOrReplaceTempView("unrelated_numbers")
+    store.write(users(spark, [(1, "a", "b", "F", "free")]), "users")
+    assert store.sql("SELECT count(*) AS n FROM users").first().n == 1
+    spark.catalog.dropTempView("unrelated_numbers")
