@@ -10,7 +10,7 @@ from starling.functions.calendar import (
     weekday_sunday0,
     week_monday,
 )
-from starling.functions.text import day_name, full_name, title_case
+from starling.functions.text import day_name, full_name, song_label, title_case
 from starling.functions.numbers import round_half_up_decimal, share_pct
 
 __all__ = [
@@ -24,6 +24,7 @@ __all__ = [
     "week_monday",
     "day_name",
     "full_name",
+    "song_label",
     "title_case",
     "round_half_up_decimal",
     "share_pct",

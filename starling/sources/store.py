@@ -106,6 +106,8 @@ class TableStore:
         if layout and spec is not None and spec.sort_by:
             if spec.distribute_by is None:
                 writer = out.repartitionByRange(*spec.sort_by).sortWithinPartitions(*spec.sort_by)
+            else:  # dealt as the buckets are, so that each bucket is one sorted file
+                writer = out.repartition(self.buckets, spec.distribute_by)
         w = writer.write.mode("errorifexists").format("parquet").option("path", path)
         if layout and spec is not None and spec.distribute_by:
             w = w.bucketBy(self.buckets, spec.distribute_by).sortBy(*spec.sort_by)

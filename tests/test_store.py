@@ -70,6 +70,7 @@ def test_layout_co_locates_fact_and_users(spark, sf001):
     counts = {r.table_name: r.row_count for r in pipeline.layout_star_tables(
         store, jobs.events(spark, sf001), jobs.song_records(spark, sf001)).collect()}
     assert counts["songplays"] == jobs.songplay_rows(spark, sf001).count()
+    assert len(store.table("songplays").inputFiles()) <= store.buckets
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
