@@ -65,12 +65,23 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches. One that a slice of texts has earlier as a whole is settled here: its
+    `stretch` is null and its `gram` a hash of its place, so that a passage which very many
+    documents share is not shuffled to one task."""
     for batch in batches:
         for first, data, bounds in text_slices(batch.column(1)):
             owner, start, count, gram, anchor, stretch = find_stretches(data, bounds)
+            doc = batch.column(0).slice(first, len(bounds) - 1).to_numpy()[owner]
+            order = np.argsort(stretch)
+            same = stretch[order[1:]] == stretch[order[:-1]]
+            order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+            order = order[np.lexsort((start[order], doc[order], stretch[order]))]
+            again = np.zeros(len(stretch), bool)
+            again[order[1:]] = stretch[order[1:]] == stretch[order[:-1]]
+            gram = np.where(again, mix(mix(doc.view(np.uint64)) ^ start.view(np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(bounds) - 1).take(pa.array(owner)), pa.array(gram.view(np.int64)),
-                 pa.array(stretch.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int16)),
+                [pa.array(doc), pa.array(gram.view(np.int64)), pa.array(stretch.view(np.int64), mask=again),
+                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int16)),
                  pa.array(anchor.astype(np.int16))], ["doc", "gram", "stretch", "start", "strings", "anchor"])
 
 
@@ -81,7 +92,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         _stretches, "doc long, gram long, stretch long, start int, strings short, anchor short")
     near = Window.partitionBy("gram").orderBy("stretch", "doc", "start")
     group = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    again = F.coalesce(F.lag("stretch").over(near) == F.col("stretch"), F.lit(False))
+    again = F.coalesce(F.col("stretch").isNull() | (F.lag("stretch").over(near) == F.col("stretch")), F.lit(False))
     several = F.first("stretch").over(group) != F.last("stretch").over(group)
     return (found.withColumns({"again": again, "several": several}).filter("again or several")
             .select("doc", "start", "strings", "anchor", "again"))
