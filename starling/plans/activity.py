@@ -119,22 +119,28 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
-    """One row measuring exact repeats and same-second play repeats."""
-    plays = events.where(is_play()).select(*EVENT_COLUMNS)
-    second_cols = [F.floor(F.col("ts") / 1000).alias("ts") if c == "ts" else F.col(c) for c in EVENT_COLUMNS]
-    parts = [
-        events.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("rows")),
-        events.distinct().agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("distinct_rows")),
-        plays.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("plays")),
-        plays.distinct().agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("distinct_plays")),
-        plays.select(*second_cols).distinct().agg(F.count(F.lit(1)).alias("v"))
-        .withColumn("k", F.lit("second_plays")),
-    ]
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    names = ["rows", "distinct_rows", "plays", "distinct_plays", "second_plays"]
-    return metrics.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).cast("bigint").alias(n) for n in names])
+    """One row measuring exact repeats and same-second play repeats.
+
+    The log is read once: rows are counted per distinct row, those per event, and those per
+    second. The last two groupings share one shuffle, as both are partitioned by the second.
+    """
+    same_second = ["_second", *[c for c in EVENT_COLUMNS if c != "ts"]]
+    rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = rows.withColumn("_second", F.floor(F.col("ts") / 1000)).repartition("_second", "userId", "sessionId")
+    per_event = rows.groupBy("ts", *same_second).agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    per_second = per_event.groupBy(*same_second).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.count(F.lit(1)).alias("_events"))
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return per_second.agg(
+        total(F.col("_rows")).alias("rows"),
+        total(F.col("_distinct")).alias("distinct_rows"),
+        total(F.when(is_play(), F.col("_rows"))).alias("plays"),
+        total(F.when(is_play(), F.col("_events"))).alias("distinct_plays"),
+        F.count(F.when(is_play(), 1)).alias("second_plays"))
 
 
 def concurrent_sessions(events: DataFrame) -> DataFrame:
@@ -147,14 +153,14 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
     """
     src = events.where(F.col("userId").isNotNull())
     sessions = src.groupBy("userId", "sessionId").agg(F.min("ts").alias("s"), F.max("ts").alias("e"))
-    points = sessions.select("userId", F.col("s").alias("t"), F.lit(1).alias("d")).unionByName(
-        sessions.select("userId", F.col("e").alias("t"), F.lit(-1).alias("d")))
+    points = sessions.select("userId", F.inline(F.array(
+        F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")))))
     w = (Window.partitionBy("userId").orderBy(F.col("t"), F.col("d").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    peak = points.withColumn("open", F.sum("d").over(w)).groupBy("userId").agg(F.max("open").alias("max_concurrent"))
-    counts = sessions.groupBy("userId").agg(F.count(F.lit(1)).alias("sessions"))
-    return (peak.join(counts, "userId").where(F.col("max_concurrent") >= 2)
-            .select(F.col("userId").alias("user_id"), "sessions", F.col("max_concurrent").cast("bigint")))
+    peak = points.withColumn("open", F.sum("d").over(w)).groupBy("userId").agg(
+        F.count(F.when(F.col("d") == 1, 1)).alias("sessions"), F.max("open").alias("max_concurrent"))
+    return peak.where(F.col("max_concurrent") >= 2).select(
+        F.col("userId").alias("user_id"), "sessions", F.col("max_concurrent").cast("bigint"))
 
 
 def page_counts(events: DataFrame) -> DataFrame:
@@ -228,15 +234,24 @@ def gap_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     Day slices are sessionized first; summaries are then merged across days
     when the gap between them is small enough.
     """
-    src = distinct_events(events.where(F.col("userId").isNotNull()))
-    pts = src.groupBy("userId", "ts").agg(
+    return merge_runs(day_runs(distinct_events(events.where(F.col("userId").isNotNull())), gap_ms), gap_ms)
+
+
+def day_runs(events: DataFrame, gap_ms: int) -> DataFrame:
+    """(userId, chunk, s, e, n, p): the inactivity-gap sessions of each listener's day by itself,
+    with first and last ts, events and plays. `events` has no repeats and no null listeners."""
+    pts = events.groupBy("userId", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(is_play(), 1)).alias("p"))
     pts = pts.withColumn("chunk", _day_chunk(F.col("ts")))
     w = Window.partitionBy("userId", "chunk").orderBy("ts")
     pts = pts.withColumn("_new", F.coalesce(((F.col("ts") - F.lag("ts").over(w)) > gap_ms).cast("int"), F.lit(1)))
     pts = pts.withColumn("run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = pts.groupBy("userId", "chunk", "run").agg(
-        F.min("ts").alias("s"), F.max("ts").alias("e"), F.sum("n").alias("n"), F.sum("p").alias("p"))
+    return pts.groupBy("userId", "chunk", "run").agg(
+        F.min("ts").alias("s"), F.max("ts").alias("e"), F.sum("n").alias("n"), F.sum("p").alias("p")).drop("run")
+
+
+def merge_runs(runs: DataFrame, gap_ms: int) -> DataFrame:
+    """Sessions from the runs of single days: runs of one listener that are near enough are joined."""
     wu = Window.partitionBy("userId").orderBy("s")
     runs = runs.withColumn("_new", F.coalesce(((F.col("s") - F.lag("e").over(wu)) > gap_ms).cast("int"), F.lit(1)))
     runs = runs.withColumn("win", F.sum("_new").over(wu.rowsBetween(Window.unboundedPreceding, 0)))

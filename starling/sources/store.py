@@ -117,6 +117,28 @@ class TableStore:
         self._publish(name, keep + [seg])
         return written
 
+    def extend(self, df: DataFrame, name: str, partition_by: str) -> None:
+        """Append `df` to a table that stays one segment, with a folder for each value of
+        `partition_by`, so that readers and later appends touch only the values they need.
+
+        Nothing stored is read or written again. An append that is stopped may leave some of
+        its files: callers repeat it and drop or merge what is there twice.
+        """
+        segment = self._segment_table(name, "extended")
+
+        def append(rows: DataFrame) -> None:
+            try:
+                (rows.write.mode("append").format("parquet").partitionBy(partition_by)
+                 .option("path", f"{self.root}/{name}/extended").saveAsTable(segment))
+            finally:  # `df` may be of another session, as in a stream, whose writes this one does not notice
+                if self.spark.catalog.tableExists(segment):
+                    self.spark.catalog.refreshTable(segment)
+
+        if not self.exists(name):
+            append(df.limit(0))
+            self._publish(name, ["extended"])
+        append(df.repartition(partition_by))
+
     def _publish(self, name: str, segs: list[str]) -> None:
         body = " UNION ALL ".join(f"SELECT * FROM {self._segment_table(name, s)}" for s in segs)
         self.spark.sql(
