@@ -1,9 +1,11 @@
 """Document scores from a masked language model that reads both sides of every word.
 
 The network sees two words to the left and two to the right and predicts the one between;
-a document's score is the sum of the log-probabilities of all its words. Vocabulary
-and weights come from the whole corpus: every partition trains a copy of the network in numpy
-on all its texts, and the copies are averaged by the words they have seen.
+a document's score is the sum of the log-probabilities of all its words. Less frequent words
+share tokens: the network gives the token's probability, and the counts of all words of the
+corpus give each word's share in it. The weights come from the whole corpus too: every partition
+trains a copy of the network in numpy on all its texts, and the copies are averaged by the words
+they have seen.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.decontamination import word_hashes
-from starling.llm.staging import read_table
+from starling.llm.staging import read_table, stage
 from starling.llm.textbytes import text_slices
 
 # A token is a pair of digits, which are predicted one after the other. The most frequent words
@@ -24,6 +26,9 @@ from starling.llm.textbytes import text_slices
 DIGITS = 32
 TOKENS = DIGITS * DIGITS
 RARE = 64
+# Words that share a token and make up more than one part in COMMON of all such words are looked up
+# in memory, so there are fewer than COMMON of them. The others are joined.
+COMMON = 1 << 20
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 BATCH = 4096
@@ -59,14 +64,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
+def frequent_words(counts: DataFrame) -> np.ndarray:
     """The sorted hashes of the most frequent words, as many as there are tokens for."""
-    rows = word_counts(docs).orderBy(F.desc("n"), "word").limit(TOKENS - RARE - 1).collect()
+    rows = counts.orderBy(F.desc("n"), "word").limit(TOKENS - RARE - 1).collect()
     return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
 
 
-def texts_as_tokens(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each run of texts: its first row, every word's token, the tokens around it, and the texts' bounds."""
+def texts_as_tokens(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run of texts: its first row, every word's hash and token, the tokens around it, and the texts' bounds."""
     for first, data, bounds in text_slices(column):
         words, bounds = word_hashes(data, bounds)
         at = np.searchsorted(vocabulary, words)
@@ -77,7 +82,7 @@ def texts_as_tokens(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[
         for side, values in zip(SIDES, around, strict=True):
             to, of = (slice(-side, None), slice(None, side)) if side < 0 else (slice(None, -side), slice(side, None))
             values[to] = np.where(text[to] == text[of], tokens[of], 0)
-        yield first, tokens, around, bounds
+        yield first, words, tokens, around, bounds
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -136,7 +141,7 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.n
             vocabulary, flat = shared.value
             weights, seen = unflatten(flat.copy()), 0
             for batch in batches:
-                for _, tokens, around, _ in texts_as_tokens(batch.column(0), vocabulary):
+                for _, _, tokens, around, _ in texts_as_tokens(batch.column(0), vocabulary):
                     for start in range(0, len(tokens), BATCH):
                         train_step(weights, around[:, start:start + BATCH], tokens[start:start + BATCH])
                     seen += len(tokens)
@@ -152,29 +157,65 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.n
     return flat
 
 
-def score_texts(docs: DataFrame, vocabulary: np.ndarray, flat: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: np.ndarray, flat: np.ndarray, common: int = COMMON) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row.
 
-    A null text, or one without words, has the sum 0 and no mean. An empty table gives no rows.
+    `counts` are the `word_counts` of the corpus. A word's share in its token is (n + 1) / (sum of
+    n + 1 over the token's words, + 1), so that a word the corpus does not have counts less than any
+    it has. A null text, or one without words, has the sum 0 and no mean. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, flat))
+    rare = counts.filter(~F.col("word").isin(vocabulary.view(np.int64).tolist())).withColumn("n", F.col("n") + 1)
+    sizes = np.zeros(RARE)
+    for r in rare.groupBy(F.pmod("word", F.lit(RARE)).alias("slot")).agg(F.sum("n").alias("n")).collect():
+        sizes[r["slot"]] = r["n"]
+    held = rare.filter(F.col("n") > float(sizes.sum() / common)).toPandas()
+    hashes = held["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary, flat, np.log(sizes + 1), hashes[order], np.log(held["n"].to_numpy(float))[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, flat = shared.value
-        weights = unflatten(flat)
+        """One row for each text, and one for each of its different words that are still to be looked up."""
+        vocabulary, flat, sizes, held, logs = shared.value
+        weights, held_or_none = unflatten(flat), np.append(held, np.uint64(0))
+        names = ["row", "doc_id", "n_words", "log_likelihood", "word", "times"]
         for batch in batches:
-            for first, tokens, around, bounds in texts_as_tokens(batch.column(1), vocabulary):
-                sums = np.append(0, np.cumsum(log_probabilities(weights, around, tokens)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bounds) - 1), pa.array(np.diff(bounds)),
-                                                  pa.array(np.diff(sums[bounds]))], ["doc_id", "n_words", "log_likelihood"])
+            for first, words, tokens, around, bounds in texts_as_tokens(batch.column(2), vocabulary):
+                values = log_probabilities(weights, around, tokens)
+                rare = np.flatnonzero(tokens >= TOKENS - RARE)
+                values[rare] -= sizes[TOKENS - 1 - tokens[rare]]
+                at = np.searchsorted(held, words[rare])
+                known = held_or_none[at] == words[rare]
+                values[rare[known]] += logs[at[known]]
+                sums = np.append(0, np.cumsum(values))
+                rows, ids = (batch.column(i).slice(first, len(bounds) - 1) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([rows, ids, pa.array(np.diff(bounds)), pa.array(np.diff(sums[bounds])),
+                                                  rows, pa.array(np.zeros(len(rows), np.int64))], names)
+                rest = rare[~known]
+                text, word = np.searchsorted(bounds, rest, "right") - 1, words[rest]
+                order = np.lexsort((word, text))
+                text, word = text[order], word[order]
+                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[:len(text)])
+                nothing = np.zeros(len(new), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows.to_numpy()[text[new]]), pa.nulls(len(new), ids.type), pa.array(nothing),
+                     pa.array(nothing.astype(float)), pa.array(word[new].view(np.int64)),
+                     pa.array(np.diff(new, append=len(text)))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, f"row long, doc_id {kind}, n_words long, log_likelihood double, word long, times long")
+    # A text's own row has its number as the word, which spreads these rows, and counts it 0 times.
+    value = F.col("log_likelihood") + F.col("times") * F.log(F.coalesce("n", F.lit(1)))
+    scored = (parts.join(rare, "word", "left").groupBy("row")
+              .agg(F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_words").alias("n_words"),
+                   F.sum(value).alias("log_likelihood")).drop("row"))
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's masked pseudo-log-likelihood under a model of all documents."""
     docs = read_table(spark, tables_dir, "documents")
-    vocabulary = frequent_words(docs)
-    return score_texts(docs, vocabulary, train(docs, vocabulary))
+    counts = stage(word_counts(docs), "word-counts")
+    vocabulary = frequent_words(counts)
+    return score_texts(docs, counts, vocabulary, train(docs, vocabulary))

@@ -183,9 +183,33 @@ def test_language_model_learns_word_order(spark):
     cycle = " ".join(["red green blue black white"] * 400)
     mixed = " ".join(RNG.permutation(cycle.split()))
     train = spark.createDataFrame([(i, cycle, None) for i in range(40)], SCHEMA).coalesce(1)
-    words = masked_lm.frequent_words(train)
+    counts = masked_lm.word_counts(train)
+    words = masked_lm.frequent_words(counts)
     weights = masked_lm.train(train, words)
     tests = spark.createDataFrame([(1, cycle, None), (2, mixed, None), (3, None, None)], SCHEMA)
-    got = {r.doc_id: r for r in masked_lm.score_texts(tests, words, weights).collect()}
+    got = {r.doc_id: r for r in masked_lm.score_texts(tests, counts, words, weights).collect()}
     assert got[1].mean_log_likelihood > got[2].mean_log_likelihood + 0.5
     assert (got[3].n_words, got[3].log_likelihood, got[3].mean_log_likelihood) == (0, 0.0, None)
+
+
+def test_words_that_share_a_token_count_by_their_own_frequency(spark):
+    def token(word):
+        return int(decontamination.word_hashes(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))[0][0]) % masked_lm.RARE
+
+    # Invented words: 959 frequent ones, which have tokens of their own, and less frequent ones.
+    frequent = [f"often{i}" for i in range(masked_lm.TOKENS - masked_lm.RARE - 1)]
+    seldom = {f"seldom{i}": 1 + i % 7 for i in range(300)}
+    corpus = spark.createDataFrame([(0, " ".join(frequent * 9), None), (1, " ".join(w for w, n in seldom.items() for _ in range(n)), None)], SCHEMA)
+    counts, flat = masked_lm.word_counts(corpus), masked_lm.flatten(masked_lm.initial_weights())
+    words = masked_lm.frequent_words(counts)
+    slot = token("seldom6")
+    unseen = next(w for w in (f"qzx{i}" for i in range(9999)) if token(w) == slot)
+    size = sum(n + 1 for w, n in seldom.items() if token(w) == slot) + 1
+    around = np.zeros((len(masked_lm.SIDES), 1), np.int64)
+    alone = masked_lm.log_probabilities(masked_lm.unflatten(flat), around, np.array([masked_lm.TOKENS - 1 - slot]))[0]
+    tests = spark.createDataFrame([(1, "seldom6", None), (2, unseen, None), (2, None, None), (None, "seldom6", None)], SCHEMA)
+    want = [(None, 1, alone + np.log(8 / size)), (1, 1, alone + np.log(8 / size)), (2, 0, 0), (2, 1, alone + np.log(1 / size))]
+    for common in (1, masked_lm.COMMON):  # all words joined, and all looked up in memory
+        got = masked_lm.score_texts(tests, counts, words, flat, common).orderBy("doc_id", "n_words").collect()
+        assert [r[:2] for r in got] == [w[:2] for w in want]
+        assert [r.log_likelihood for r in got] == pytest.approx([w[2] for w in want], abs=1e-5)
