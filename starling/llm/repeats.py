@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.staging import read_table, stage, with_position
 from starling.llm.suffixes import common_prefixes, suffix_array
-from starling.llm.textbytes import mix, prefix_sums, span_hashes, text_slices
+from starling.llm.textbytes import SLICE_BYTES, mix, prefix_sums, span_hashes, text_slices
 
 # Strings of this many bytes that also start earlier are removed.
 LENGTH = 100
@@ -40,13 +40,23 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:runs], ahead[width - 1:width - 1 + runs])
 
 
-def find_stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int = SLICE_BYTES) -> tuple[np.ndarray, ...]:
     """Cut each text's LENGTH-byte strings into stretches of neighbours with one anchor.
 
     A string's anchor is its GRAM-byte piece with the smallest hash, so equal strings
     have equal anchors at the same place in them. Gives for each stretch its text, the first
     string's start in it, the number of strings, the anchor's hash and place, and a hash of all its bytes.
+
+    Places must fit in _POSITION, so longer data is taken in windows that overlap by LENGTH - 1
+    bytes. A stretch cut at a border is two stretches with one anchor, which still meet its copies.
     """
+    if len(data) > window:
+        parts = []
+        for at in range(0, len(data) - LENGTH + 1, window - LENGTH + 1):
+            part = data[at:at + window]
+            owner, start, *rest = find_stretches(part, np.clip(bounds - at, 0, len(part)), window)
+            parts.append((owner, start + np.maximum(at - bounds[owner], 0), *rest))
+        return tuple(np.concatenate(columns) for columns in zip(*parts, strict=True))
     if len(data) < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64, np.uint64))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -115,6 +115,26 @@ def test_repeated_strings(docs, odd):
     assert repeats.remove_repeats(odd[1]).count() == 0
 
 
+def test_repeats_far_into_a_long_text_are_found(spark):
+    # Invented letters.
+    letters = RNG.integers(97, 123, (1 << 23) + 1000, np.uint8).tobytes().decode()
+    rows = [(1, letters, None), (2, "A" + letters[-500:-200] + "B", None)]
+    got = {r.doc_id: r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: 0, 2: 300}
+
+
+def test_windows_keep_every_string_and_its_anchor():
+    texts = [t.encode() for t in (LONG, "short", PASSAGE * 3, "x" * 400, prose(90))]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+
+    def strings(window):
+        return [(text, start + i, gram, start + anchor) for text, start, n, gram, anchor, _
+                in zip(*(c.tolist() for c in repeats.find_stretches(data, bounds, window)), strict=True) for i in range(n)]
+
+    for window in (repeats.LENGTH, 150, 1000):
+        assert strings(window) == strings(len(data))
+
+
 def test_tokens_equal_the_library_and_come_back(spark, docs, tmp_path):
     vocabulary = bpe.vocabulary_text()
     library = Tokenizer.from_str(vocabulary)
