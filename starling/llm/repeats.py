@@ -4,7 +4,9 @@ Each text's strings of LENGTH bytes are dealt into short stretches by an anchor
 on the string alone, so equal strings always meet. A stretch that repeats as a whole is
 removed but for its first place. Different stretches around one anchor may still share
 strings: they are joined into shards of bounded size, and a suffix array of each shard,
-with its common prefixes, tells which strings are equal.
+with its common prefixes, tells which strings are equal. Where the stretches around one anchor
+are too many for a shard, as around a passage that very many documents share, their strings are
+grouped by hash instead, and only each string's first place is kept.
 """
 
 from __future__ import annotations
@@ -95,17 +97,18 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(anchor.astype(np.int16))], ["doc", "gram", "stretch", "start", "strings", "anchor"])
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """(doc, start, strings, anchor, again) of all stretches whose anchor occurs twice or more:
-    `again` for those that also stand earlier as a whole."""
+def repeated_stretches(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """(doc, start, strings, anchor, again, crowded) of all stretches whose anchor occurs twice or more:
+    `again` for those that also stand earlier as a whole, `crowded` if all around the anchor exceed a shard."""
     found = docs.select("doc", "text").mapInArrow(
         _stretches, "doc long, gram long, stretch long, start int, strings short, anchor short")
     near = Window.partitionBy("gram").orderBy("stretch", "doc", "start")
     group = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     again = F.coalesce(F.col("stretch").isNull() | (F.lag("stretch").over(near) == F.col("stretch")), F.lit(False))
     several = F.first("stretch").over(group) != F.last("stretch").over(group)
-    return (found.withColumns({"again": again, "several": several}).filter("again or several")
-            .select("doc", "start", "strings", "anchor", "again"))
+    crowded = F.sum(F.col("strings") + F.lit(LENGTH - 1)).over(group) > shard_bytes
+    return (found.withColumns({"again": again, "several": several, "crowded": crowded}).filter("again or several")
+            .select("doc", "start", "strings", "anchor", "again", "crowded"))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +134,25 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "doc", "start", "piece"])
 
 
+def _first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash every string of the stretches and give the first place of each in the batch."""
+    for batch in batches:
+        rows = [(doc, p["start"], p["strings"], text[p["start"]:p["start"] + p["strings"] + LENGTH - 1])
+                for doc, text, places in zip(batch.column(0).to_pylist(), (t.encode() for t in batch.column(1).to_pylist()),
+                                             batch.column(2).to_pylist(), strict=True) for p in places]
+        doc, start, count, pieces = zip(*rows, strict=True) if rows else ([], [], [], [])
+        count = np.array(count, np.int64)
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        lengths = count + LENGTH - 1
+        at = np.repeat(np.cumsum(lengths) - lengths, count) + within
+        strings = span_hashes(prefix_sums(np.frombuffer(b"".join(pieces), np.uint8)), at, at + LENGTH)
+        doc, start = np.repeat(np.array(doc, np.int64), count), np.repeat(np.array(start, np.int64), count) + within
+        order = np.lexsort((start, doc, strings))
+        first = order[np.append(True, strings[order[1:]] != strings[order[:-1]])[:len(order)]]
+        yield pa.RecordBatch.from_arrays([pa.array(strings[first].view(np.int64)), pa.array(doc[first]),
+                                          pa.array(start[first].astype(np.int32))], ["string", "doc", "start"])
+
+
 def later_strings(doc: np.ndarray, start: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Document and start of every LENGTH-byte string of the pieces that another place has earlier."""
     lengths = np.array([len(p) for p in pieces])
@@ -195,7 +217,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the spans to remove out of the texts."""
+    """Take the spans to remove out of the texts, but for strings that are `kept`."""
     for batch in batches:
         n_bytes, n_removed, n_spans, kept = [], [], [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
@@ -203,11 +225,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts, at, removed, runs = [], 0, 0, 0
             if spans.is_valid:
                 start = spans.values.field("start").to_numpy().astype(np.int64)
-                end = start + spans.values.field("strings").to_numpy() + LENGTH - 1
+                strings = spans.values.field("strings").to_numpy().astype(np.int64)
+                stays = spans.values.field("kept").to_numpy(zero_copy_only=False)
+                if stays.any():
+                    first, count = start[~stays], strings[~stays]
+                    every = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    start, strings = np.setdiff1d(every, start[stays]), 1
+                end = start + strings + LENGTH - 1
                 order = np.argsort(start, kind="stable")
                 start, end = start[order], np.maximum.accumulate(end[order])
                 new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
-                for a, b in zip(start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True):
+                new = new[:len(start)]
+                for a, b in zip(start[new].tolist(), end[np.append(new[1:], len(end))[:len(new)] - 1].tolist(), strict=True):
                     parts.append(text[at:a])
                     at, removed, runs = b, removed + b - a, runs + 1
             parts.append(text[at:])
@@ -220,7 +249,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _with_places(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """(doc, text, places) of the texts that have any of the stretches."""
+    places = stretches.groupBy("doc").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("places"))
+    return texts.join(places, "doc").select("doc", "text", "places")
+
+
+def shard_pieces(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(key, doc, start, piece) of the stretches that suffix arrays judge; the pieces with one key fit in a shard."""
+    return _with_places(texts, found.filter("not again and not crowded")).mapInArrow(
+        _pieces, "key long, doc long, start int, piece binary")
+
+
+def crowded_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc, start, strings, kept): the crowded stretches, and each of their strings' first place as `kept`."""
+    crowded = found.filter("not again and crowded")
+    # A batch has whole documents, so a string comes once at most with each document.
+    first = (_with_places(texts, crowded).mapInArrow(_first_strings, "string long, doc long, start int")
+             .groupBy("string").agg(F.min_by("start", "doc").alias("start"), F.min("doc").alias("doc")))
+    return (crowded.select("doc", "start", F.col("strings").cast("int").alias("strings"), F.lit(False).alias("kept"))
+            .unionByName(first.select("doc", "start", F.lit(1).alias("strings"), F.lit(True).alias("kept"))))
+
+
+def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of `docs` (doc_id, text).
 
     Every byte goes that lies in a string of LENGTH bytes which also starts earlier: in a
@@ -236,15 +287,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     else:
         numbered = with_position(texts, ["doc_id", F.xxhash64("text")], "doc")
         texts, ids = numbered.select("doc", "text"), numbered.select("doc", "doc_id")
-    found = stage(repeated_stretches(texts), "repeated-stretches")
-    places = (found.filter("not again").groupBy("doc")
-              .agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("places")))
-    pieces = texts.join(places, "doc").select("doc", "text", "places").mapInArrow(
-        _pieces, "key long, doc long, start int, piece binary")
-    strings = "doc long, start int, strings int"
-    judged = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_judge, strings)
+    found = stage(repeated_stretches(texts, shard_bytes), "repeated-stretches")
+    judged = (shard_pieces(texts, found).repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_judge, "doc long, start int, strings int"))
     spans = (found.filter("again").select("doc", "start", F.col("strings").cast("int").alias("strings"))
-             .unionByName(judged).groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("spans")))
+             .unionByName(judged).withColumn("kept", F.lit(False)))
+    if not found.filter("not again and crowded").isEmpty():
+        spans = spans.unionByName(crowded_spans(texts, found))
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "strings", "kept")).alias("spans"))
     result = texts.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(
         _cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     if ids is None:

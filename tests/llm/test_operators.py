@@ -110,11 +110,21 @@ def test_repeated_strings(docs, odd):
             seen.add(piece)
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         want.append((i, len(data), int(gone.sum()), runs, bytes(np.frombuffer(data, np.uint8)[~gone])))
-    assert sorted((*r[:4], bytes(r[4])) for r in repeats.remove_repeats(docs).collect()) == want
+    for shard_bytes in (repeats.SHARD_BYTES, 400, 0):
+        assert sorted((*r[:4], bytes(r[4])) for r in repeats.remove_repeats(docs, shard_bytes).collect()) == want
     assert repeats.remove_repeats(odd[0]).count() == 4
     assert repeats.remove_repeats(odd[1]).count() == 0
 
 
+def test_a_passage_in_many_documents_does_not_outgrow_a_shard(spark):
+    rows = [(i, f"{prose(30)} {PASSAGE} {prose(30)}", None) for i in range(200)]
+    texts = spark.createDataFrame(rows, SCHEMA).selectExpr("doc_id doc", "text")
+    found = repeats.repeated_stretches(texts, 5000).cache()
+    sizes = repeats.shard_pieces(texts, found).groupBy("key").agg({"piece": "count"}).collect()
+    assert found.filter("crowded and not again").count() > 200
+    assert all(r[1] * repeats.LENGTH <= 5000 for r in sizes)
+
+
 def test_repeats_far_into_a_long_text_are_found(spark):
     # Invented letters.
     letters = RNG.integers(97, 123, (1 << 23) + 1000, np.uint8).tobytes().decode()
