@@ -67,14 +67,33 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting)
 
 
+def without_dots(path: Column) -> Column:
+    """The path from the host on, with its `.` and `..` segments carried out."""
+    segments = F.split(F.regexp_replace(F.regexp_replace(path, r"((?:^|/)\.\.?)$", "$1/"), "^/", ""), "/")
+    kept = F.aggregate(segments, F.array().cast("array<string>"), lambda done, segment: F.when(
+        segment == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(segment == ".", done).otherwise(F.concat(done, F.array(segment))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def complete_link(url: Column, href: Column) -> Column:
+    """The full URL of a link on the page `url`; null for schemes without a host, such as `mailto:`."""
+    path, query = (F.regexp_extract(href, "^([^?#]*)(.*)", i) for i in (1, 2))
+    site, folder = F.concat(F.lit("http://"), host_of(url)), F.regexp_replace(path_of(url), "[^/]*$", "")
+    return F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), href) \
+        .when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None)) \
+        .when(href.startswith("//"), F.concat(F.lit("http:"), href)) \
+        .when(href.startswith("#"), url) \
+        .when(href.startswith("?"), F.concat(site, path_of(url), href)) \
+        .when(href.startswith("/"), F.concat(site, without_dots(path), query)) \
+        .otherwise(F.concat(site, without_dots(F.concat(folder, path)), query))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) of canonical links and refresh redirects in the pages' HTML; paths are completed by the host."""
+    """(url, target) of canonical links and refresh redirects in the pages' HTML, completed from the page's own URL."""
     tags = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), tag, 1) for tag in (CANONICAL_TAG, REFRESH_TAG)])
     found = pages.select("url", F.explode(tags).alias("href")).filter("href <> ''")
-    full = F.when(F.col("href").startswith("//"), F.concat(F.lit("http:"), "href")) \
-        .when(F.col("href").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "href")) \
-        .when(F.instr("href", F.lit("://")) > 0, F.col("href"))
-    return found.select("url", full.alias("target")).filter("url is not null and target is not null")
+    return found.select("url", complete_link(F.col("url"), F.col("href")).alias("target")).filter("url is not null and target is not null")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, redirects: DataFrame | None = None) -> DataFrame:
@@ -89,7 +108,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, redirects: Data
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    links = stage(links, "links")
+    # URLs without an address are not one page.
+    links = stage(links.filter((address_of(F.col("url")) != "") & (address_of(F.col("target")) != "")), "links")
     edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b"))
     parts = connected_components(edges)
     own = matching_rule(host_of(F.col("u")), path_of(F.col("u")), rules)["verdict"]

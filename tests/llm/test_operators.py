@@ -209,6 +209,24 @@ def test_blocks_follow_redirects_and_canonical_links(spark):
                    5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
+def test_blocks_follow_relative_links_but_not_urls_without_an_address(spark):
+    # Invented pages and links.
+    def canonical(href):
+        return f'<link rel="canonical" href="{href}">'
+
+    bad = "http://site.net/d/bad.html"
+    pages = spark.createDataFrame([
+        (1, "http://site.net/d/one", canonical("bad.html")), (2, "http://site.net/d/e/two", canonical("./../bad.html")),
+        (3, "http://site.net/list", canonical("?id=3")), (4, "http://site.net", canonical("d/bad.html")),
+        (5, "no scheme", canonical(bad)), (6, "none here", canonical("http://good.net/")), (7, "http://good.net/", ""),
+        (8, "http://site.net/mail", canonical("mailto:bad.html")),
+    ], "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://site.net/list?id=3", bad)], "url string, target string")
+    rules = [url_filter.Rule("site.net", "/d/bad.html", "block")]
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, rules, redirects).collect()}
+    assert got == {i: "block" if i <= 4 else "allow" for i in range(1, 9)}
+
+
 def test_language_model_learns_word_order(spark):
     cycle = " ".join(["red green blue black white"] * 400)
     mixed = " ".join(RNG.permutation(cycle.split()))
