@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from starling.llm.staging import read_table
-from starling.llm.textbytes import IS_SPACE, binary_column, gather, prefix_sums, span_hashes, text_slices
+from starling.llm.textbytes import IS_SPACE, SLICE_BYTES, binary_column, gather, prefix_sums, span_hashes, text_slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -111,9 +111,33 @@ class FragmentEncoder:
         return np.concatenate(each), np.array([len(x) for x in each])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts that stand in `data` between `bounds`, and each text's bounds in them."""
+        """The ids of UTF-8 texts that stand in `data` between `bounds`, and each text's bounds in them.
+
+        A single text of any length is encoded in windows that end at certain cuts.
+        """
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        if len(bounds) == 2 and len(data) > 2 * SLICE_BYTES:
+            windows = [self._encode(w, np.array([0, len(w)]))[0] for w in self._windows(data)]
+            return np.concatenate(windows), np.array([0, sum(map(len, windows))])
+        return self._encode(data, bounds)
+
+    def _windows(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """`data` in parts of about SLICE_BYTES, or longer where it has no certain cut."""
+        start = 0
+        while start < len(data):
+            end = start + SLICE_BYTES
+            while end < len(data):
+                near = data[end - 1:end + SLICE_BYTES]
+                cut = np.flatnonzero(self._cuts[near[:-1].astype(np.int32) * 256 + near[1:]])
+                if len(cut):
+                    end += int(cut[0])
+                    break
+                end += len(near) - 1
+            yield data[start:end]
+            start = end
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cut = np.ones(len(data), bool)
         cut[1:] = self._cuts[data[:-1].astype(np.int32) * 256 + data[1:]]
         cut[bounds[:-1][bounds[:-1] < len(data)]] = True

@@ -47,26 +47,43 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_POWER_BITS = 16
+
+
 @lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the hash base and of its inverse modulo 2**64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(length, b)]))
+    return tuple(np.multiply.accumulate(np.append(np.ones(1, np.uint64), np.full((1 << _POWER_BITS) - 1, b)))
                  for b in (_BASE, inverse))
 
 
+def _inverse_powers(places: np.ndarray) -> np.ndarray:
+    """The inverse of the hash base to the power of each place, from two small tables."""
+    low = _powers()[1]
+    block = places >> _POWER_BITS
+    step = low[-1:] * low[1:2]
+    high = np.multiply.accumulate(np.append(np.ones(1, np.uint64), step.repeat(block.max(initial=0))))
+    return low[places & (1 << _POWER_BITS) - 1] * high[block]
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which `span_hashes` gets the hash of any span of `data`."""
-    powers = _powers(max(SLICE_BYTES, 1 << len(data).bit_length()))[0]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
+    powers, size = _powers()[0], 1 << _POWER_BITS
+    sums, before, factor = np.zeros(len(data) + 1, np.uint64), np.uint64(0), np.ones(1, np.uint64)
+    for start in range(0, len(data), size):
+        part = _BYTE_VALUES[data[start:start + size]] * powers[:len(data) - start]
+        own = sums[start + 1:start + 1 + len(part)]
+        np.cumsum(part, out=own)
+        own *= factor
+        own += before
+        before, factor = own[-1], factor * powers[-1:] * _BASE
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans' bytes, equal for equal bytes wherever they stand."""
-    inverse = _powers(max(SLICE_BYTES, 1 << (len(sums) - 1).bit_length()))[1]
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * _inverse_powers(starts) + (ends - starts).astype(np.uint64))
 
 
 def gather(pool: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
