@@ -82,14 +82,21 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that `mark_duplicates` keeps, one for each different text, all columns unchanged."""
-    kept = (mark_duplicates(docs, id_col, text_col).filter("kept")
-            .select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_text")))
-    marked = docs.withColumn("_text_sha256", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    found = marked.join(kept, (F.col("_text_sha256") == F.col("_kept_text"))
-                        & F.col(id_col).eqNullSafe(F.col("_kept_id")))
-    repeat = F.row_number().over(Window.partitionBy("_text_sha256").orderBy("_text_sha256"))
-    return found.withColumn("_repeat", repeat).filter("_repeat = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of `docs` that `mark_duplicates` keeps, one for each different text, all columns unchanged.
+
+    Only rows to drop, and rows that repeat both id and text, are looked up, from stored tables: while
+    these are small, Spark broadcasts them, and no text is shuffled.
+    """
+    marks = mark_duplicates(docs, id_col, text_col).groupBy(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"))
+    marks = stage(marks.agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+                  .filter("repeated or not kept"), "dropped-texts")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256).alias("text_digest"))
+    same = F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.col("text_digest") == F.col("digest"))
+    place = F.row_number().over(Window.partitionBy("text_digest").orderBy("text_digest"))
+    repeated = (rows.join(marks.filter("repeated and kept"), same, "left_semi")
+                .withColumn("place", place).filter("place = 1").select("row"))
+    return rows.join(marks, same, "left_anti").select("row").union(repeated).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

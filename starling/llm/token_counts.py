@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.bpe import VOCABULARY_FILE, worker_encoder
-from starling.llm.staging import read_table
+from starling.llm.staging import read_table, stage
 from starling.llm.textbytes import text_slices
 from starling.operators.lineage import scratch_dir
 
@@ -98,7 +98,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str,
     (missing.mapInArrow(count, "text_digest binary, n_tokens long").withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_dir))
     sized = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), digest)
-    return sized.join(_read_cache(spark, cache_dir, version), "text_digest").select(id_col, "n_bytes", "n_tokens")
+    # Joined from a stored table, so that Spark can split the rows of a text that very many documents have.
+    counts = stage(_read_cache(spark, cache_dir, version), "known-counts")
+    return sized.join(counts, "text_digest").select(id_col, "n_bytes", "n_tokens")
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None,

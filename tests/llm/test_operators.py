@@ -64,6 +64,25 @@ def test_exact_dedup(docs, odd):
     assert exact_dedup.drop_duplicates(odd[1]).count() == 0
 
 
+def test_dropping_copies_keeps_columns_of_any_name(spark):
+    # Invented rows; every column has a name that the operator uses itself.
+    rows = [(1, "a", 5, "p"), (1, "a", 5, "p"), (2, "a", 6, "q"), (3, None, 7, "r"), (None, "", 8, "s"), (2, "b", 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest long, row string")
+    docs = docs.withColumn("repeated", docs.digest).withColumn("_text_sha256", docs.row)
+    got = exact_dedup.drop_duplicates(docs)
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(2, "a", 6, "q", 6, "q"), (3, None, 7, "r", 7, "r"), (2, "b", 9, None, 9, None)])
+    twice = exact_dedup.drop_duplicates(docs.filter("doc_id = 1"))
+    assert [tuple(r) for r in twice.collect()] == [(1, "a", 5, "p", 5, "p")]
+
+
+def test_near_copies_of_texts_that_share_an_id(spark):
+    first, second = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, first, None), (1, second, None), (2, second + " end", None), (3, first + " end", None)], SCHEMA)
+    got = Counter((r.doc_id, r.component_id) for r in near_copies.near_copy_components(docs).collect())
+    assert got == Counter({(1, 1): 2, (2, 1): 1, (3, 1): 1})
+
+
 def test_misra_gries_keeps_frequent_items():
     items = RNG.permutation([0] * 400 + [1] * 300 + list(range(2, 500))).tolist()
     counts: dict = {}
