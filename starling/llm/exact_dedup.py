@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.llm.staging import read_table, stage
@@ -84,19 +84,18 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that `mark_duplicates` keeps, one for each different text, all columns unchanged.
 
-    Only rows to drop, and rows that repeat both id and text, are looked up, from stored tables: while
-    these are small, Spark broadcasts them, and no text is shuffled.
+    The rows are shuffled once, by text and id together, so that copies with different ids spread.
     """
-    marks = mark_duplicates(docs, id_col, text_col).groupBy(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"))
-    marks = stage(marks.agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
-                  .filter("repeated or not kept"), "dropped-texts")
+    def address(digest: Column) -> Column:
+        return F.concat_ws("=", digest, F.col(f"`{id_col}`").cast("string"))
+
+    marks = (mark_duplicates(docs, id_col, text_col).groupBy(address(F.col("text_sha256")).alias("address"))
+             .agg(F.max("kept").alias("kept")).filter("not kept"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256).alias("text_digest"))
-    same = F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.col("text_digest") == F.col("digest"))
-    place = F.row_number().over(Window.partitionBy("text_digest").orderBy("text_digest"))
-    repeated = (rows.join(marks.filter("repeated and kept"), same, "left_semi")
-                .withColumn("place", place).filter("place = 1").select("row"))
-    return rows.join(marks, same, "left_anti").select("row").union(repeated).select("row.*")
+    rows = docs.select(row, address(F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256)).alias("address"))
+    place = F.row_number().over(Window.partitionBy("address").orderBy(F.lit(0)))  # tells repeated rows apart
+    return (rows.join(stage(marks, "dropped-texts").hint("merge"), "address", "left_anti")
+            .withColumn("place", place).filter("place = 1").select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
