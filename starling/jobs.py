@@ -11,12 +11,15 @@ folder and return what they stored.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.lineage import scratch_dir
-from starling.plans import activity, catalogue, pipeline, plays, quality, reports, star
+from starling.plans import activity, catalogue, matching, pipeline, plays, quality, reports, star, upkeep
+from starling.schemas import STAR_BUILD_ORDER
+from starling.sources.dated import DatedStore, stored_files, with_day
 from starling.sources.log_json import (
     classify_lines,
     load_log_json as _load_log_json,
@@ -249,6 +252,40 @@ def ad_hoc_sql(spark: SparkSession, d: str, statement: str | None = None) -> Dat
     return store.sql(statement)
 
 
+def dashboard_from_store(spark: SparkSession, d: str, name: str | None = None) -> DataFrame:
+    """Store the star under a name (a new one by default), then serve the dashboard from that name alone."""
+    name = name or f"star_{uuid.uuid4().hex[:12]}"
+    upkeep.store_star(DatedStore(spark, name), log_events(spark, d), song_records(spark, d))
+    return serve_dashboard(spark, name)
+
+
+def serve_dashboard(spark: SparkSession, name: str) -> DataFrame:
+    """All rows of the five labelled reports, from the star stored under `name`."""
+    store = DatedStore(spark, name)
+    return reports.labelled_dashboard({t: store.table(t) for t in STAR_BUILD_ORDER})
+
+
+def erase_listeners(spark: SparkSession, d: str, user_ids: Sequence[int] = (1000,)) -> DataFrame:
+    """Store log and star, then erase the given listeners from both."""
+    store = DatedStore(spark, f"star_{uuid.uuid4().hex[:12]}")
+    upkeep.store_star(store, log_events(spark, d), song_records(spark, d))
+    return upkeep.erase_listeners(store, user_ids)
+
+
+def reload_log_dates(spark: SparkSession, d: str, first_date: str = "2025-01-01", last_date: str = "2025-01-31") -> DataFrame:
+    """Store log and star, then load the files of some dates again from the raw lines."""
+    store = DatedStore(spark, f"star_{uuid.uuid4().hex[:12]}")
+    upkeep.store_star(store, log_events(spark, d), song_records(spark, d))
+    return upkeep.reload_log_dates(store, log_lines(spark, d), log_paths(spark, d), first_date, last_date)
+
+
+def store_log_by_date(spark: SparkSession, d: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Store the log by event date, and report the rows and files of each date."""
+    store = DatedStore(spark, f"log_{uuid.uuid4().hex[:12]}", rows_per_file)
+    store.write(with_day(log_events(spark, d)).withColumn("load", F.lit(0).cast("long")), "events_data")
+    return stored_files(store.read("events_data"))
+
+
 # -- dashboard reports ------------------------------------------------------------
 
 def top_songs(spark: SparkSession, d: str) -> DataFrame:
@@ -326,6 +363,14 @@ def heavy_hitter_songs(spark, d):
     return plays.heavy_hitter_songs(songplay_rows(spark, d))
 
 
+def listener_year_review(spark, d):
+    return plays.listener_year_review(songplay_rows(spark, d))
+
+
+def split_artist_royalties(spark, d):
+    return plays.split_artist_royalties(songplay_rows(spark, d))
+
+
 def sample_plays(spark, d, fraction: float = 0.01, seed: int = 42):
     return plays.sample_plays(star.build_songplays(events(spark, d), song_records(spark, d)), fraction, seed)
 
@@ -406,6 +451,14 @@ def unmatched_tracks(spark, d):
     return catalogue.unmatched_tracks(events(spark, d), song_records(spark, d))
 
 
+def suggest_track_matches(spark, d):
+    return matching.suggest_track_matches(events(spark, d), song_records(spark, d))
+
+
+def merge_duplicate_songs(spark, d):
+    return matching.merge_duplicate_songs(songplay_rows(spark, d), song_records(spark, d))
+
+
 def merge_song_records(spark, d):
     return pipeline.merge_song_records(new_store(spark), song_records(spark, d), song_docs(spark, d))
 
@@ -417,6 +470,11 @@ def artist_transition_rank(spark, d):
     return graph.artist_transition_rank(songplay_rows(spark, d))
 
 
+def artist_sessions_graph(spark, d):
+    from starling.plans import graph
+    return graph.weekly_transitions(songplay_rows(spark, d))
+
+
 def recommend_songs(spark, d):
     from starling.plans import learning
     return learning.recommend_songs(songplay_rows(spark, d))

@@ -14,9 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.calendar import week_monday
 from starling.operators.lineage import cut_lineage
 
 
+def weekly_transitions(songplays: DataFrame) -> DataFrame:
+    """(week, from_artist_id, to_artist_id, weight): changes of artist between consecutive plays of
+    a session, in the week, named by its Monday, of the later play."""
+    w = Window.partitionBy("user_id", "session_id").orderBy("start_time", "artist_id")
+    steps = songplays.where(F.col("artist_id").isNotNull()).select(
+        week_monday("start_time").alias("week"), F.lag("artist_id").over(w).alias("from_artist_id"),
+        F.col("artist_id").alias("to_artist_id"))
+    return (steps.where(F.col("from_artist_id") != F.col("to_artist_id"))
+            .groupBy("week", "from_artist_id", "to_artist_id").agg(F.count(F.lit(1)).alias("weight")))
+
+
 def transition_edges(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): distinct artist ids of resolved plays, and weighted edges
     src -> dst counting consecutive plays with different artists in a session,
