@@ -157,83 +157,3 @@ def build_songplays(events: DataFrame, catalogue: DataFrame, start_id: int = 0,
 def build_time(songplays: DataFrame) -> DataFrame:
     """One row per distinct play second with its calendar parts (not a dense calendar)."""
     return songplays.select("start_time").distinct().select("start_time", *time_parts("start_time"))
-
-
-# Reference SQL (DuckDB, over the input tables registered under their names),
-# stating what each build returns. The ORDER BY lists are the same full orders
-# the builds above use, so winners agree row for row.
-PLAY_LOOKUP_CTE = """
-play_lookup AS (
-    SELECT e.ts, e.userId, e.sessionId, e.itemInSession, e.song, e.artist, e.length,
-           e.level, e.location, e.userAgent, c.song_id, c.artist_id
-    FROM log_events e
-    LEFT JOIN song_catalogue c
-      ON e.song = c.title AND e.artist = c.artist_name AND e.length = c.duration
-    WHERE e.page = 'NextSong'
-)"""
-
-SONGPLAY_ROWS_CTE = PLAY_LOOKUP_CTE + """,
-songplay_rows AS (
-    SELECT DISTINCT
-        make_timestamp(CAST(floor(ts / 1000.0) AS BIGINT) * 1000000) AS start_time,
-        userId AS user_id, level, song_id, artist_id,
-        sessionId AS session_id, location, userAgent AS user_agent
-    FROM play_lookup
-)"""
-
-USERS_CTE = """
-users AS (
-    SELECT user_id, first_name, last_name, gender, level FROM (
-        SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
-               ROW_NUMBER() OVER (PARTITION BY userId ORDER BY ts DESC NULLS FIRST,
-                   firstName ASC NULLS LAST, lastName ASC NULLS LAST,
-                   gender ASC NULLS LAST, level ASC NULLS LAST) AS rn
-        FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL)
-    WHERE rn = 1
-)"""
-
-SONGS_CTE = """
-songs AS (
-    SELECT song_id, title, artist_id, year, CAST(duration AS DECIMAL(10,5)) AS duration FROM (
-        SELECT song_id, title, artist_id, year, duration,
-               ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY year DESC NULLS FIRST,
-                   title ASC NULLS LAST, artist_id ASC NULLS LAST, duration ASC NULLS LAST) AS rn
-        FROM song_catalogue WHERE song_id IS NOT NULL)
-    WHERE rn = 1
-)"""
-
-ARTISTS_CTE = """
-artists AS (
-    SELECT artist_id, name, location,
-           CAST(CAST(latitude AS VARCHAR) AS DECIMAL(9,6)) AS latitude,
-           CAST(CAST(longitude AS VARCHAR) AS DECIMAL(9,6)) AS longitude FROM (
-        SELECT artist_id, artist_name AS name, artist_location AS location,
-               artist_latitude AS latitude, artist_longitude AS longitude,
-               ROW_NUMBER() OVER (PARTITION BY artist_id ORDER BY artist_name ASC NULLS LAST,
-                   artist_location ASC NULLS LAST, artist_latitude ASC NULLS LAST,
-                   artist_longitude ASC NULLS LAST) AS rn
-        FROM song_catalogue WHERE artist_id IS NOT NULL)
-    WHERE rn = 1
-)"""
-
-TIME_CTE = """
-time_dim AS (
-    SELECT start_time,
-           CAST(hour(start_time) AS SMALLINT) AS hour,
-           CAST(day(start_time) AS SMALLINT) AS day,
-           CAST(week(start_time) AS SMALLINT) AS week,
-           CAST(month(start_time) AS SMALLINT) AS month,
-           CAST(year(start_time) AS SMALLINT) AS year,
-           CAST(dayofweek(start_time) AS SMALLINT) AS weekday
-    FROM (SELECT DISTINCT start_time FROM songplay_rows)
-)"""
-
-STAR_CTES = "WITH " + ",".join([SONGPLAY_ROWS_CTE, USERS_CTE, SONGS_CTE, ARTISTS_CTE, TIME_CTE])
-
-SONG_LOOKUP_SQL = "WITH " + PLAY_LOOKUP_CTE + """
-SELECT ts, userId, sessionId, itemInSession, song, artist, length, song_id, artist_id FROM play_lookup"""
-
-BUILD_USERS_SQL = "WITH " + USERS_CTE + " SELECT * FROM users"
-BUILD_SONGS_SQL = "WITH " + SONGS_CTE + " SELECT * FROM songs"
-BUILD_ARTISTS_SQL = "WITH " + ARTISTS_CTE + " SELECT * FROM artists"
-BUILD_TIME_SQL = "WITH " + SONGPLAY_ROWS_CTE + "," + TIME_CTE + " SELECT * FROM time_dim"

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.schemas import ALL_TABLES, TableSpec
+from starling.sources.dated import in_even_files
 
 _SEGMENTS_PROP = "starling.segments"
 
@@ -121,7 +122,7 @@ class TableStore:
         """Append `df` to a table that stays one segment, with a folder for each value of
         `partition_by`, so that readers and later appends touch only the values they need.
 
-        Nothing stored is read or written again. An append that is stopped may leave some of
+        Values with many rows are written by several tasks. Nothing stored is read or written again. An append that is stopped may leave some of
         its files: callers repeat it and drop or merge what is there twice.
         """
         segment = self._segment_table(name, "extended")
@@ -137,7 +138,11 @@ class TableStore:
         if not self.exists(name):
             append(df.limit(0))
             self._publish(name, ["extended"])
-        append(df.repartition(partition_by))
+        rows = df.persist()  # counted, then written
+        try:
+            append(in_even_files(rows, [partition_by]))
+        finally:
+            rows.unpersist()
 
     def _publish(self, name: str, segs: list[str]) -> None:
         body = " UNION ALL ".join(f"SELECT * FROM {self._segment_table(name, s)}" for s in segs)

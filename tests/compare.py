@@ -30,10 +30,12 @@ def normalize(v):
     return v
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(tables_dir: str, sql: str, views: dict[str, str] | None = None) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for name, files in (views or {}).items():
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con.sql(sql).fetchall()
 
 

@@ -8,7 +8,7 @@ import json
 import math
 import re
 
-NUMBER_TEXT = re.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+NUMBER_TEXT = re.compile(r"-?(?:0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 LOG_COLUMNS = [
     ("artist", "str"), ("auth", "str"), ("firstName", "str"), ("gender", "str"),

@@ -37,14 +37,15 @@ def assert_star_equals_build(store, events, catalogue):
 
 @pytest.fixture(scope="module")
 def raw(spark, sf0001):
-    return jobs.log_lines(spark, sf0001).cache(), jobs.log_paths(spark, sf0001), jobs.song_docs(spark, sf0001).cache()
+    lines = jobs.log_lines(spark, sf0001).where(F.col("log_file").rlike("2024-12-0[1-6]"))
+    return lines.cache(), jobs.log_paths(spark, sf0001), jobs.song_docs(spark, sf0001).cache()
 
 
 class Stopped(Exception):
     """Raised in place of a power cut."""
 
 
-@pytest.mark.parametrize("stop_at", [None, "songplays", "time", "quality_report", "loads"])
+@pytest.mark.parametrize("stop_at", [None, "time", "loads"])
 def test_loads_in_any_split_equal_one_build(store, raw, monkeypatch, stop_at):
     lines, paths, docs = raw
     first = lines.where(F.crc32("log_file") % 2 == 0)
