@@ -93,9 +93,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .agg(F.max("kept").alias("kept")).filter("not kept"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, address(F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256)).alias("address"))
-    place = F.row_number().over(Window.partitionBy("address").orderBy(F.lit(0)))  # tells repeated rows apart
     return (rows.join(stage(marks, "dropped-texts").hint("merge"), "address", "left_anti")
-            .withColumn("place", place).filter("place = 1").select("row.*"))
+            .dropDuplicates(["address"]).select("row.*"))  # repeated rows are already together
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
