@@ -243,12 +243,12 @@ def refresh_dashboard(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ad_hoc_sql(spark: SparkSession, d: str, statement: str | None = None) -> DataFrame:
-    """Run SQL over the stored star tables (default: plays per tier and hour)."""
+    """Run SQL over the stored star tables (default: plays by release year of the song)."""
     store = new_store(spark)
     pipeline.build_star(store, events(spark, d), song_records(spark, d))
     statement = statement or (
-        "SELECT sp.level, t.hour, COUNT(*) AS plays FROM songplays sp "
-        "JOIN time t ON sp.start_time = t.start_time GROUP BY sp.level, t.hour")
+        "SELECT year, sum(plays) AS plays FROM (SELECT song_id, count(*) AS plays FROM songplays GROUP BY song_id) "
+        "JOIN songs USING (song_id) GROUP BY year")
     return store.sql(statement)
 
 

@@ -86,7 +86,7 @@ def build_star(store: TableStore, events: DataFrame, catalogue: DataFrame, mode:
         "time": lambda: star.build_time(store.table("songplays")),
     }
     for name in STAR_BUILD_ORDER:
-        store.write(builders[name](), name, mode, STAR_TABLES[name], layout=layout)
+        store.write(builders[name](), name, mode, STAR_TABLES[name], layout=layout, count=False)
         if after_write:
             after_write(name)
     for name in STAR_BUILD_ORDER:
