@@ -92,9 +92,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str,
                     [batch.column(0).slice(first, len(bounds) - 1), pa.array(counter(data, bounds), pa.int64())],
                     ["text_digest", "n_tokens"])
 
-    missing = (docs.select(digest, text.alias("text"))
-               .join(_read_cache(spark, cache_dir, version), "text_digest", "left_anti")
-               .dropDuplicates(["text_digest"]))
+    # Copies go first, so that each task sends a frequent text on only once.
+    missing = (docs.select(digest, text.alias("text")).dropDuplicates(["text_digest"])
+               .join(_read_cache(spark, cache_dir, version), "text_digest", "left_anti"))
     (missing.mapInArrow(count, "text_digest binary, n_tokens long").withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_dir))
     sized = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), digest)
