@@ -3,8 +3,10 @@
 The items form a BM25 inverted index, and every passage of every document is a query.
 As in block-max WAND, bounds come before scores: a passage whose terms' best weights do not
 reach the threshold is skipped, then each block of items whose best weights do not; the
-remaining items are scored. Many passages are handled at once. What is retrieved counts only
-if the runs of words of both the question and the answer stand in the passage.
+remaining items are scored. Only an item's rarer terms propose it. Its most frequent ones, which
+can't lift it to the threshold, add to its score when it is proposed. Many passages are handled
+at once, so many that their postings fit in memory. What is retrieved counts only if the runs of
+words of both the question and the answer stand in the passage.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 # Text of the items in one index; a larger benchmark is searched in several passes.
 INDEX_BYTES = 16_000_000
+# An item's most frequent terms with less than this share of its weight don't propose it.
+COMMON = SCORE / 2
+# Postings that are looked at together; the terms of one passage have no more than the index has.
+POSTINGS = 1 << 21
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +56,11 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Postings of normalised BM25 weights by term, their maxima by block of items, and the items' words."""
+    """Normalised BM25 weights of the items' terms, and the items' words.
+
+    The rarer terms of the items have postings by term, with their maxima by block of items. The
+    common ones are listed by item; `rest` and `block_rest` hold what they add at most.
+    """
 
     ids: list
     parts: list[tuple[np.ndarray, np.ndarray]]
@@ -63,34 +73,55 @@ class ItemIndex:
     block_bounds: np.ndarray
     blocks: np.ndarray
     block_best: np.ndarray
+    common_bounds: np.ndarray
+    common_terms: np.ndarray
+    common_weights: np.ndarray
+    rest: np.ndarray
+    block_rest: np.ndarray
 
 
 def build_index(items: list[tuple]) -> ItemIndex | None:
-    """Index (id, question, answer) items; those of fewer than SHINGLE_WORDS words are left out, as they prove nothing."""
+    """Index (id, question, answer) items. One of fewer than SHINGLE_WORDS words has to be found as one whole run;
+    one without words is left out."""
     ids, parts = [], []
     for item_id, *texts in items:
         raw = [t.encode() for t in texts]
         hashes, words = word_hashes(np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw])))
-        if len(hashes) >= SHINGLE_WORDS:
+        if len(hashes):
+            cut = words[1] if len(hashes) >= SHINGLE_WORDS else len(hashes)
             ids.append(item_id)
-            parts.append((hashes[:words[1]], hashes[words[1]:]))
+            parts.append((hashes[:cut], hashes[cut:]))
     if not ids:
         return None
+    n = len(ids)
     length = np.array([len(q) + len(a) for q, a in parts])
-    owner = np.repeat(np.arange(len(ids)), length)
+    owner = np.repeat(np.arange(n), length)
     terms, term = np.unique(np.concatenate([x for p in parts for x in p]), return_inverse=True)
-    pairs, tf = np.unique(term * len(ids) + owner, return_counts=True)
-    term, item = pairs // len(ids), pairs % len(ids)
+    pairs, tf = np.unique(term * n + owner, return_counts=True)
+    term, item = pairs // n, pairs % n
     df = np.bincount(term)
-    idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5))
+    idf = np.log1p((n - df + 0.5) / (df + 0.5))
     weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / length.mean()))
     weight /= np.bincount(item, weight)[item]
-    blocks, first = np.unique(term * len(ids) + item // BLOCK_ITEMS, return_index=True)
-    bounds = np.append(0, np.cumsum(df))
+    best = np.maximum.reduceat(weight, np.append(0, np.cumsum(df)[:-1]))
+
+    order = np.lexsort((term, -df[term], item))  # each item's terms, the most frequent first
+    own = np.bincount(item, minlength=n)
+    before = np.append(0, np.cumsum(weight[order]))
+    so_far = before[1:] - np.repeat(before[np.cumsum(own) - own], own)
+    common = order[so_far < COMMON]
+    rest = np.bincount(item[common], weight[common], n)
+    rare = np.ones(len(term), bool)
+    rare[common] = False
+    postings, weights = pairs[rare], weight[rare]
+    term_of, item_of = postings // n, postings % n
+    blocks, first = np.unique(term_of * n + item_of // BLOCK_ITEMS, return_index=True)
+    every_term = np.arange(len(terms) + 1)
     return ItemIndex(
-        ids, parts, int(length.max()), terms, np.maximum.reduceat(weight, bounds[:-1]), bounds, item, weight,
-        np.searchsorted(blocks // len(ids), np.arange(len(terms) + 1)), blocks % len(ids),
-        np.maximum.reduceat(weight, first))
+        ids, parts, int(length.max()), terms, best, np.searchsorted(term_of, every_term), item_of, weights,
+        np.searchsorted(blocks // n, every_term), blocks % n, np.maximum.reduceat(weights, first),
+        np.searchsorted(item[common], np.arange(n + 1)), term[common], weight[common],
+        rest, np.maximum.reduceat(rest, np.arange(0, n, BLOCK_ITEMS)))
 
 
 def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +129,43 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, np.bincount(which, weights, len(found))
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut a list into runs (first, last) whose sizes add up to `limit` at most; a larger element is a run of its own."""
+    ends, first = np.append(0, np.cumsum(sizes)), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+        yield first, last
+        first = last
+
+
+def score_items(index: ItemIndex, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (passage * number of items + item) that score at least SCORE, and their scores.
+
+    `passage` and `term` list the different terms of each passage, sorted by both.
+    """
+    n, least = len(index.ids), SCORE - 1e-9
+    count, start = np.diff(index.block_bounds)[term], index.block_bounds[term]
+    blocks, bound = _sums(np.repeat(passage, count) * n + gather(index.blocks, start, count),
+                          gather(index.block_best, start, count))
+    blocks = blocks[bound + index.block_rest[blocks % n] >= least]
+    count, start = np.diff(index.bounds)[term], index.bounds[term]
+    owner, item = np.repeat(passage, count), gather(index.items, start, count)
+    keep = np.isin(owner * n + item // BLOCK_ITEMS, blocks)
+    pairs, score = _sums((owner * n + item)[keep], gather(index.weights, start, count)[keep])
+    keep = score + index.rest[pairs % n] >= least
+    pairs, score = pairs[keep], score[keep]
+
+    present = passage * len(index.terms) + term
+    count, start = np.diff(index.common_bounds)[pairs % n], index.common_bounds[pairs % n]
+    for first, last in bounded_runs(count, POSTINGS):
+        run, of = count[first:last], start[first:last]
+        wanted = np.repeat(pairs[first:last] // n, run) * len(index.terms) + gather(index.common_terms, of, run)
+        at = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
+        score[first:last] += np.bincount(np.repeat(np.arange(last - first), run),
+                                         gather(index.common_weights, of, run) * (present[at] == wanted), last - first)
+    return pairs[score >= least], score[score >= least]
+
+
 def retrieve(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All pairs of passage and item that score at least SCORE: text, passage start, item and score.
 
@@ -111,29 +179,18 @@ def retrieve(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> tuple[n
     text = np.searchsorted(bounds, place, "right") - 1
     step = (place - bounds[text]) // index.passage
     ends = np.append(0, np.cumsum(np.diff(bounds) // index.passage + 1))
-    same = np.lexsort((place, term, text))
-    before = np.full(len(place), -1)
-    repeat = (term[same][1:] == term[same][:-1]) & (text[same][1:] == text[same][:-1])
-    before[same[1:][repeat]] = place[same[:-1][repeat]]
-    in_own = before < bounds[text] + step * index.passage
-    in_last = (step > 0) & (before < bounds[text] + (step - 1) * index.passage)
-    passage = np.concatenate([(ends[text] + step)[in_own], (ends[text] + step - 1)[in_last]])
-    term = np.concatenate([term[in_own], term[in_last]])
-
+    own = ends[text] + step
+    keys = np.unique(np.concatenate([own, own[step > 0] - 1]) * len(index.terms) + np.concatenate([term, term[step > 0]]))
+    passage, term = keys // len(index.terms), keys % len(index.terms)
     keep = np.bincount(passage, index.best[term], ends[-1])[passage] >= SCORE - 1e-9
     passage, term = passage[keep], term[keep]
-    count = np.diff(index.block_bounds)[term]
-    start = index.block_bounds[term]
-    blocks, bound = _sums(np.repeat(passage, count) * n + gather(index.blocks, start, count),
-                          gather(index.block_best, start, count))
-    blocks = blocks[bound >= SCORE - 1e-9]
-    keep = np.isin(passage, blocks // n)
-    passage, term = passage[keep], term[keep]
-    count, start = np.diff(index.bounds)[term], index.bounds[term]
-    passage, item = np.repeat(passage, count), gather(index.items, start, count)
-    keep = np.isin(passage * n + item // BLOCK_ITEMS, blocks)
-    pairs, score = _sums((passage * n + item)[keep], gather(index.weights, start, count)[keep])
-    pairs, score = pairs[score >= SCORE], score[score >= SCORE]
+
+    first_term = np.append(np.flatnonzero(np.diff(passage, prepend=-1)), len(passage))
+    postings = np.diff(np.append(0, np.cumsum(np.diff(index.bounds)[term]))[first_term])
+    found = [score_items(index, passage[first_term[a]:first_term[b]], term[first_term[a]:first_term[b]])
+             for a, b in bounded_runs(postings, POSTINGS)]
+    pairs = np.concatenate([np.zeros(0, np.int64), *[p for p, _ in found]])
+    score = np.concatenate([np.zeros(0), *[s for _, s in found]])
     text = np.searchsorted(ends, pairs // n, "right") - 1
     return text, bounds[text] + (pairs // n - ends[text]) * index.passage, pairs % n, score
 

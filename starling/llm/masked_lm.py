@@ -3,9 +3,9 @@
 The network sees two words to the left and two to the right and predicts the one between;
 a document's score is the sum of the log-probabilities of all its words. Less frequent words
 share tokens: the network gives the token's probability, and the counts of all words of the
-corpus give each word's share in it. The weights come from the whole corpus too: every partition
-trains a copy of the network in numpy on all its texts, and the copies are averaged by the words
-they have seen.
+corpus give each word's share in it. The weights come from the whole corpus too: its texts are
+dealt into shards, each shard trains a copy of the network in numpy, and the copies are averaged by
+the words they have seen.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 BATCH = 4096
 RATE = 2.0
-ROUNDS = 1
+# The copies are averaged so many times; each shard takes part once and has about SHARD_WORDS words.
+ROUNDS = 2
+SHARD_WORDS = 1 << 22
 
 
 def initial_weights(seed: int = 3) -> dict[str, np.ndarray]:
@@ -131,10 +133,20 @@ def train_step(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.nd
     weights["low_bias"][first[order][start]] -= size * np.add.reduceat(low[order], start)
 
 
-def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Train on all texts and return the averaged weights."""
+def train(docs: DataFrame, counts: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Train on all texts and return the averaged weights. `counts` are the `word_counts` of `docs`.
+
+    A hash of id and text deals the texts into shards and orders them there, so the weights don't
+    depend on how `docs` is partitioned. Each round trains on other shards, from the average of the
+    round before.
+    """
     flat = flatten(initial_weights())
-    for _ in range(rounds):
+    shards = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // (rounds * SHARD_WORDS)
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    for part in range(rounds):
+        dealt = (texts.filter(F.pmod("key", F.lit(rounds)) == part)
+                 .repartitionById(shards, F.pmod(F.floor(F.col("key") / rounds), F.lit(shards)).cast("int"))
+                 .sortWithinPartitions("key"))
         shared = docs.sparkSession.sparkContext.broadcast((vocabulary, flat))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -150,7 +162,7 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.n
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total),
                                                   pa.array(np.full(len(total), seen))], ["weight", "total", "seen"])
 
-        sums = (docs.select("text").mapInArrow(learn, "weight long, total double, seen long")
+        sums = (dealt.select("text").mapInArrow(learn, "weight long, total double, seen long")
                 .groupBy("weight").agg((F.sum("total") / F.sum("seen")).alias("value")).toPandas())
         flat = flat.copy()
         flat[sums["weight"].to_numpy(int)] = sums["value"]  # one row for each weight of the network
@@ -218,4 +230,4 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     counts = stage(word_counts(docs), "word-counts")
     vocabulary = frequent_words(counts)
-    return score_texts(docs, counts, vocabulary, train(docs, vocabulary))
+    return score_texts(docs, counts, vocabulary, train(docs, counts, vocabulary))

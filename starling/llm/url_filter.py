@@ -55,8 +55,10 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """The page that a URL asks for: host, path and query. The scheme and the fragment don't matter."""
-    return F.concat(host_of(url), F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1))
+    """The page that a URL asks for: host, path and query. The scheme and the fragment don't matter,
+    and a host alone asks for its path /."""
+    host, rest = host_of(url), F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1)
+    return F.concat(host, F.when((host == "") | rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

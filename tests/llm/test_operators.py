@@ -186,10 +186,39 @@ def test_code_lengths_respect_the_limit():
 
 
 def test_contamination(spark, docs):
-    item = spark.createDataFrame([(7, PASSAGE), (8, prose(40)), (9, None), (10, "too short")], "item_id long, text string")
+    rows = [(7, PASSAGE), (8, prose(40)), (9, None), (10, "one two"), (11, "two one"), (12, "?!")]
+    item = spark.createDataFrame(rows, "item_id long, text string")
     found = decontamination.contaminated_documents(docs, item).select("doc_id", "item_id").collect()
-    assert sorted(map(tuple, found)) == [(3, 7), (4, 7), (5, 7)]
-    assert decontamination.drop_contaminated(docs, item).count() == len(TEXTS) - 3
+    assert sorted(map(tuple, found)) == [(3, 7), (4, 7), (5, 7), (9, 10), (10, 10)]
+    assert decontamination.drop_contaminated(docs, item).count() == len(TEXTS) - 5
+    assert decontamination.contaminated_documents(docs, item.limit(0)).count() == 0
+    assert decontamination.drop_contaminated(docs.limit(0), item).count() == 0
+
+
+@pytest.mark.parametrize("postings", [1, 50, decontamination.POSTINGS])
+def test_retrieval_scores_equal_brute_force(monkeypatch, postings):
+    monkeypatch.setattr(decontamination, "POSTINGS", postings)
+    # Invented words, some far more frequent than others, and texts that hold parts of items.
+    names = [f"w{i}" for i in range(60)]
+    items = [[names[i] for i in (60 * RNG.random(n) ** 3).astype(int)] for n in (1 + i % 24 for i in range(70))]
+    texts = [[w for i in RNG.integers(0, 70, 4) for w in items[i][:RNG.integers(1, 25)]] for _ in range(40)] + [[]]
+    index = decontamination.build_index([(i, " ".join(w), "") for i, w in enumerate(items)])
+    data = [" ".join(t).encode() for t in texts]
+    words, bounds = decontamination.word_hashes(np.frombuffer(b"".join(data), np.uint8), np.append(0, np.cumsum([len(t) for t in data])))
+    got = {(text, start - bounds[text], item): score for text, start, item, score
+           in zip(*(x.tolist() for x in decontamination.retrieve(index, words, bounds)), strict=True)}
+
+    df, mean, want = Counter(w for i in items for w in set(i)), np.mean([len(i) for i in items]), {}
+    for number, item in enumerate(items):
+        weight = {w: np.log1p((70 - df[w] + 0.5) / (df[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+                  for w, n in Counter(item).items()}
+        for t, text in enumerate(texts):
+            for start in range(0, len(text), 24):
+                score = sum(weight.get(w, 0) for w in set(text[start:start + 48])) / sum(weight.values())
+                if score >= decontamination.SCORE:
+                    want[t, start, number] = score
+    assert max(map(len, items)) == index.passage == 24 and len(want) > 100
+    assert got == pytest.approx(want)
 
 
 def test_quality_on_held_out_documents(spark):
@@ -239,11 +268,12 @@ def test_blocks_follow_relative_links_but_not_urls_without_an_address(spark):
         (3, "http://site.net/list", canonical("?id=3")), (4, "http://site.net", canonical("d/bad.html")),
         (5, "no scheme", canonical(bad)), (6, "none here", canonical("http://good.net/")), (7, "http://good.net/", ""),
         (8, "http://site.net/mail", canonical("mailto:bad.html")),
+        (9, "http://home.net/", canonical(bad)), (0, "http://home.net", ""),
     ], "page_id long, url string, html string")
     redirects = spark.createDataFrame([("http://site.net/list?id=3", bad)], "url string, target string")
     rules = [url_filter.Rule("site.net", "/d/bad.html", "block")]
     got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, rules, redirects).collect()}
-    assert got == {i: "block" if i <= 4 else "allow" for i in range(1, 9)}
+    assert got == {i: "allow" if 5 <= i <= 8 else "block" for i in range(10)}
 
 
 def test_language_model_learns_word_order(spark):
@@ -252,13 +282,25 @@ def test_language_model_learns_word_order(spark):
     train = spark.createDataFrame([(i, cycle, None) for i in range(40)], SCHEMA).coalesce(1)
     counts = masked_lm.word_counts(train)
     words = masked_lm.frequent_words(counts)
-    weights = masked_lm.train(train, words)
+    weights = masked_lm.train(train, counts, words)
     tests = spark.createDataFrame([(1, cycle, None), (2, mixed, None), (3, None, None)], SCHEMA)
     got = {r.doc_id: r for r in masked_lm.score_texts(tests, counts, words, weights).collect()}
     assert got[1].mean_log_likelihood > got[2].mean_log_likelihood + 0.5
     assert (got[3].n_words, got[3].log_likelihood, got[3].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_partitions_do_not_change_the_language_model(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "SHARD_WORDS", 2000)
+    texts = spark.createDataFrame([(i, prose(100), None) for i in range(200)] + [(None, None, None)], SCHEMA)
+    counts = masked_lm.word_counts(texts).cache()
+    words = masked_lm.frequent_words(counts)
+    one, many = (masked_lm.train(texts.repartition(n), counts, words) for n in (1, 16))
+    assert np.abs(one - masked_lm.flatten(masked_lm.initial_weights())).max() > 0.1
+    assert one == pytest.approx(many, abs=1e-6)
+    none = texts.limit(0)
+    assert masked_lm.score_texts(none, masked_lm.word_counts(none), words[:0], masked_lm.train(none, masked_lm.word_counts(none), words[:0])).count() == 0
+
+
 def test_words_that_share_a_token_count_by_their_own_frequency(spark):
     def token(word):
         return int(decontamination.word_hashes(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))[0][0]) % masked_lm.RARE
