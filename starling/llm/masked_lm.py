@@ -133,20 +133,22 @@ def train_step(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.nd
     weights["low_bias"][first[order][start]] -= size * np.add.reduceat(low[order], start)
 
 
+def deal_texts(docs: DataFrame, shards: int, rounds: int, part: int) -> DataFrame:
+    """The texts of one round, each shard in a partition of its own, dealt and ordered by a hash of id and text."""
+    shard = F.pmod("key", F.lit(shards * rounds))
+    return (docs.select("text", F.xxhash64("doc_id", "text").alias("key")).filter(shard % rounds == part)
+            .repartitionById(shards, (shard / rounds).cast("int")).sortWithinPartitions("key").select("text"))
+
+
 def train(docs: DataFrame, counts: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Train on all texts and return the averaged weights. `counts` are the `word_counts` of `docs`.
 
-    A hash of id and text deals the texts into shards and orders them there, so the weights don't
-    depend on how `docs` is partitioned. Each round trains on other shards, from the average of the
-    round before.
+    The weights don't depend on how `docs` is partitioned. Each round trains on other shards, from
+    the average of the round before.
     """
     flat = flatten(initial_weights())
     shards = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // (rounds * SHARD_WORDS)
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
     for part in range(rounds):
-        dealt = (texts.filter(F.pmod("key", F.lit(rounds)) == part)
-                 .repartitionById(shards, F.pmod(F.floor(F.col("key") / rounds), F.lit(shards)).cast("int"))
-                 .sortWithinPartitions("key"))
         shared = docs.sparkSession.sparkContext.broadcast((vocabulary, flat))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,7 @@ def train(docs: DataFrame, counts: DataFrame, vocabulary: np.ndarray, rounds: in
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total),
                                                   pa.array(np.full(len(total), seen))], ["weight", "total", "seen"])
 
-        sums = (dealt.select("text").mapInArrow(learn, "weight long, total double, seen long")
+        sums = (deal_texts(docs, shards, rounds, part).mapInArrow(learn, "weight long, total double, seen long")
                 .groupBy("weight").agg((F.sum("total") / F.sum("seen")).alias("value")).toPandas())
         flat = flat.copy()
         flat[sums["weight"].to_numpy(int)] = sums["value"]  # one row for each weight of the network

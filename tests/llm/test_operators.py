@@ -297,6 +297,8 @@ def test_partitions_do_not_change_the_language_model(spark, monkeypatch):
     one, many = (masked_lm.train(texts.repartition(n), counts, words) for n in (1, 16))
     assert np.abs(one - masked_lm.flatten(masked_lm.initial_weights())).max() > 0.1
     assert one == pytest.approx(many, abs=1e-6)
+    sizes = [len(part) for r in range(2) for part in masked_lm.deal_texts(texts, 5, 2, r).rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 201 and min(sizes) > 5
     none = texts.limit(0)
     assert masked_lm.score_texts(none, masked_lm.word_counts(none), words[:0], masked_lm.train(none, masked_lm.word_counts(none), words[:0])).count() == 0
 
