@@ -10,6 +10,7 @@ folder and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -238,6 +239,12 @@ def songs_without_artist(spark: SparkSession, d: str) -> DataFrame:
     return quality.songs_without_artist(star.build_songs(cat), star.build_artists(cat))
 
 
+def extended_quality_checks(spark: SparkSession, d: str, as_of: dt.date = dt.date(2025, 2, 1)) -> DataFrame:
+    """Report missing keys, values out of range and the age of the newest play in the star's tables."""
+    fact = star.build_songplays(events(spark, d), song_records(spark, d))
+    return quality.value_report({**star_frames(spark, d), "songplays": fact, "time": star.build_time(fact)}, as_of)
+
+
 def refresh_dashboard(spark: SparkSession, d: str) -> DataFrame:
     return pipeline.refresh_dashboard(new_store(spark), events(spark, d), song_records(spark, d))
 
@@ -371,6 +378,10 @@ def split_artist_royalties(spark, d):
     return plays.split_artist_royalties(songplay_rows(spark, d))
 
 
+def listening_cube(spark, d):
+    return plays.listening_cube(songplay_rows(spark, d))
+
+
 def sample_plays(spark, d, fraction: float = 0.01, seed: int = 42):
     return plays.sample_plays(star.build_songplays(events(spark, d), song_records(spark, d)), fraction, seed)
 
@@ -429,6 +440,10 @@ def user_level_history(spark, d):
     return activity.user_level_history(log_events(spark, d))
 
 
+def track_feedback(spark, d):
+    return activity.track_feedback(log_events(spark, d))
+
+
 def profile_staged_log(spark, d):
     return activity.profile_staged_log(log_events(spark, d))
 

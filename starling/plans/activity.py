@@ -17,6 +17,7 @@ from starling.functions.calendar import epoch_ms_to_date, epoch_ms_to_second
 from starling.schemas import EVENTS_DATA
 
 PLAY_PAGE = "NextSong"
+FEEDBACK_PAGES = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
 EVENT_COLUMNS = tuple(EVENTS_DATA.columns)
 MS_PER_DAY = 86_400_000
 
@@ -261,6 +262,29 @@ def merge_runs(runs: DataFrame, gap_ms: int) -> DataFrame:
     ).select(F.col("userId").alias("user_id"), "window_start", "window_end", "events", "plays")
 
 
+def track_feedback(events: DataFrame) -> DataFrame:
+    """(song, artist, plays, thumbs_up, thumbs_down, playlist_adds) for each played track.
+
+    Feedback names no track, so it counts for what its session played last; tracks that started at
+    the same moment each get it. That moment is looked for in the day of the feedback first, then
+    in the last plays of the session's earlier days. Repeated rows count once.
+    """
+    session = ["userId", "sessionId"]
+    steps = distinct_events(events.where(F.col("userId").isNotNull() & F.col("page").isin(PLAY_PAGE, *FEEDBACK_PAGES)))
+    steps = steps.withColumns({"day": _day_chunk(F.col("ts")), "played": F.when(is_play(), F.col("ts"))})
+    tracks = steps.where(is_play()).groupBy(*session, "played", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+
+    earlier_days = Window.partitionBy(*session).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = steps.groupBy(*session, "day").agg(F.max("played").alias("played")).select(
+        *session, "day", F.max("played").over(earlier_days).alias("before"))
+    same_day = Window.partitionBy(*session, "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    feedback = steps.withColumn("played", F.max("played").over(same_day)).where(~is_play()).join(before, [*session, "day"])
+    counts = feedback.groupBy(*session, F.coalesce("played", "before").alias("played")).agg(
+        *[F.count_if(F.col("page") == page).alias(name) for page, name in FEEDBACK_PAGES.items()])
+    return tracks.join(counts, [*session, "played"], "left").groupBy("song", "artist").agg(
+        F.sum("plays").alias("plays"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in FEEDBACK_PAGES.values()])
+
+
 def _as_text(field) -> Column:
     c = F.col(f"`{field.name}`")
     kind = field.dataType.simpleString()
