@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.staging import read_table, stage, with_position
 from starling.llm.suffixes import common_prefixes, suffix_array
-from starling.llm.textbytes import SLICE_BYTES, mix, prefix_sums, span_hashes, text_slices
+from starling.llm.textbytes import mix, prefix_sums, span_hashes, text_slices
 
 # Strings of this many bytes that also start earlier are removed.
 LENGTH = 100
@@ -29,6 +29,8 @@ GRAM = 32
 REACH = (LENGTH - GRAM) // 2
 # Bytes after which a shard is closed.
 SHARD_BYTES = 1 << 20
+# Copies within so many bytes of texts are settled before the shuffle.
+WINDOW_BYTES = 1 << 22
 _POSITION = np.uint64((1 << 23) - 1)
 
 
@@ -42,7 +44,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:runs], ahead[width - 1:width - 1 + runs])
 
 
-def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int = SLICE_BYTES) -> tuple[np.ndarray, ...]:
+def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int = WINDOW_BYTES) -> tuple[np.ndarray, ...]:
     """Cut each text's LENGTH-byte strings into stretches of neighbours with one anchor.
 
     A string's anchor is its GRAM-byte piece with the smallest hash, so equal strings
@@ -81,7 +83,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     `stretch` is null and its `gram` a hash of its place, so that a passage which very many
     documents share is not shuffled to one task."""
     for batch in batches:
-        for first, data, bounds in text_slices(batch.column(1)):
+        for first, data, bounds in text_slices(batch.column(1), WINDOW_BYTES):
             owner, start, count, gram, anchor, stretch = find_stretches(data, bounds)
             doc = batch.column(0).slice(first, len(bounds) - 1).to_numpy()[owner]
             order = np.argsort(stretch)

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22
+# Texts are worked on in slices of this size; the arrays for one take about 50 times as much memory.
+SLICE_BYTES = 1 << 20
 
 # ASCII white space: blank and the bytes 9 to 13.
 IS_SPACE = np.zeros(256, bool)
