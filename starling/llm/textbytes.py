@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are worked on in slices of this size; the arrays for one take about 50 times as much memory.
+# Texts are worked on in slices of about this size, as the arrays for a slice take many times its memory.
 SLICE_BYTES = 1 << 20
 
 # ASCII white space: blank and the bytes 9 to 13.
