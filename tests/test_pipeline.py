@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows
 from starling import jobs
 from starling.plans import pipeline, quality, star
+from starling.schemas import STAR_BUILD_ORDER
 from starling.sources.song_json import load_song_json_quarantine
 
 
@@ -33,13 +34,27 @@ def test_rerun_append_doubles_rows_and_repeats_keys(spark, sf001):
     assert twice[15] == 0
 
 
-def test_restart_after_stop_equals_one_run(spark, sf001):
-    ev, cat = jobs.events(spark, sf001), jobs.song_records(spark, sf001)
+def test_restart_after_a_stop_at_any_table_equals_one_run(spark, sf0001):
+    ev, cat = jobs.events(spark, sf0001), jobs.song_records(spark, sf0001)
+
+    def stored(store):
+        return {name: sorted(map(repr, store.table(name).collect())) for name in STAR_BUILD_ORDER}
+
     clean = jobs.new_store(spark)
-    pipeline.build_star(clean, ev, cat)
-    restarted = jobs.restart_etl_after_stop(spark, sf001)
-    assert {r.table_name: r.row_count for r in restarted.collect()} == \
-        {n: clean.row_count(n) for n in ("users", "songs", "artists", "songplays", "time")}
+    counts = pipeline.build_star(clean, ev, cat).collect()
+    want = stored(clean)
+    for last in STAR_BUILD_ORDER:
+        store = jobs.new_store(spark)
+
+        def stop(name, last=last):
+            if name == last:
+                raise jobs.StopAfter(name)
+
+        with pytest.raises(jobs.StopAfter):
+            pipeline.build_star(store, ev, cat, after_write=stop)
+        pipeline.build_star(store, ev, cat)
+        assert stored(store) == want, last
+    assert jobs.restart_etl_after_stop(spark, sf0001).collect() == counts
 
 
 def test_refresh_dashboard_stores_ordered_reports(spark, sf001):
