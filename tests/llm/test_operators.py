@@ -20,6 +20,7 @@ from starling.llm import (
     quality,
     repeats,
     sharding,
+    staging,
     suffixes,
     token_files,
     url_filter,
@@ -83,6 +84,15 @@ def test_near_copies_of_texts_that_share_an_id(spark):
     assert got == Counter({(1, 1): 2, (2, 1): 1, (3, 1): 1})
 
 
+def test_only_possible_matches_are_candidates(spark):
+    rows = spark.range(5000).selectExpr("if(id % 7 = 0, null, id) doc_id", "id")
+    flagged = staging.flag_candidates(rows, spark.range(0, 5000, 50).toDF("doc_id"))
+    assert flagged.columns == ["doc_id", "id", "_candidate"] and flagged.count() == 5000
+    found = {r.id for r in flagged.filter("_candidate").collect()}
+    assert found >= {i for i in range(0, 5000, 50) if i % 7} and len(found) < 120
+    assert staging.flag_candidates(rows, spark.range(0).toDF("doc_id")).filter("_candidate").count() == 0
+
+
 def test_misra_gries_keeps_frequent_items():
     items = RNG.permutation([0] * 400 + [1] * 300 + list(range(2, 500))).tolist()
     counts: dict = {}
