@@ -20,11 +20,11 @@ from starling.llm import (
     quality,
     repeats,
     sharding,
-    staging,
     suffixes,
     token_files,
     url_filter,
 )
+from starling.operators.candidates import flag_candidates
 
 SCHEMA = "doc_id long, text string, source string"
 RNG = np.random.default_rng(5)
@@ -77,6 +77,14 @@ def test_dropping_copies_keeps_columns_of_any_name(spark):
     assert [tuple(r) for r in twice.collect()] == [(1, "a", 5, "p", 5, "p")]
 
 
+def test_dropping_near_copies_shuffles_only_possible_copies(spark):
+    docs = spark.range(400).selectExpr("if(id % 10 = 9, null, id) doc_id",
+                                       "concat('one two three four five six ', if(id < 20, 0, id), ' ', if(id < 20, 0, id * 7)) text", "id")
+    kept = near_copies.keep_first_copies(docs)
+    assert sorted(r.id for r in kept.collect()) == [0, 9, 19, *range(20, 400)]
+    assert "_candidate" not in kept.columns and "getbit" in kept._jdf.queryExecution().toString()
+
+
 def test_near_copies_of_texts_that_share_an_id(spark):
     first, second = prose(60), prose(60)
     docs = spark.createDataFrame([(1, first, None), (1, second, None), (2, second + " end", None), (3, first + " end", None)], SCHEMA)
@@ -86,11 +94,11 @@ def test_near_copies_of_texts_that_share_an_id(spark):
 
 def test_only_possible_matches_are_candidates(spark):
     rows = spark.range(5000).selectExpr("if(id % 7 = 0, null, id) doc_id", "id")
-    flagged = staging.flag_candidates(rows, spark.range(0, 5000, 50).toDF("doc_id"))
+    flagged = flag_candidates(rows, spark.range(0, 5000, 50).toDF("doc_id"))
     assert flagged.columns == ["doc_id", "id", "_candidate"] and flagged.count() == 5000
     found = {r.id for r in flagged.filter("_candidate").collect()}
     assert found >= {i for i in range(0, 5000, 50) if i % 7} and len(found) < 120
-    assert staging.flag_candidates(rows, spark.range(0).toDF("doc_id")).filter("_candidate").count() == 0
+    assert flag_candidates(rows, spark.range(0).toDF("doc_id")).filter("_candidate").count() == 0
 
 
 def test_misra_gries_keeps_frequent_items():
