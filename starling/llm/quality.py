@@ -7,22 +7,27 @@ quantile of the labelled scores at the share of bad labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.staging import read_table
+from starling.llm.staging import read_table, stage
 from starling.llm.textbytes import lower_ascii, prefix_sums, span_hashes, text_slices, word_spans
+from starling.operators.candidates import flag_candidates
 
 # Values that describe a text: one for each byte, and four more.
 FEATURES = 260
-# The classifier is fitted on so many labelled documents at most.
-LABELLED_SAMPLE = 20_000
-PAIRS = 60_000
+# Labelled documents are compared with each other in shards of about so many, with so many of each kind at least.
+SHARD = 1024
+LEAST_OF_A_KIND = 16
+# Scores are counted between so many edges at a time to find a quantile.
+EDGES = 1024
 # A score of at least this much predicts a good document.
 THRESHOLD = 0.3
 PENALTY = 1e-3
@@ -66,48 +71,105 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 1) -> QualityModel:
+def fold_shards(shards: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], join: np.ufunc = np.add) -> np.ndarray:
+    """`measure(good, bad)` of every shard's features, joined into one array. Tasks join their own shards first."""
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            for pair in zip(*batch.columns, strict=True):
+                part = measure(*(np.frombuffer(x.as_buffer(), np.float32).reshape(-1, FEATURES).astype(np.float64) for x in pair))
+                found = part if found is None else join(found, part)
+        if found is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.float64).tobytes()], pa.binary())], ["part"])
+
+    parts = [np.frombuffer(r.part) for r in shards.mapInArrow(own, "part binary").collect()]
+    return join.reduce(parts) if parts else np.zeros(0)
+
+
+def compare(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of pairs, slope and curvature of the logistic loss over all pairs of a good and a bad text."""
+    wrong = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - bad @ weights, -500, 500)))
+    slope = bad.T @ wrong.sum(0) - good.T @ wrong.sum(1)
+    wrong *= 1 - wrong
+    mixed = good.T @ (wrong @ bad)
+    curve = good.T @ (good * wrong.sum(1)[:, None]) + bad.T @ (bad * wrong.sum(0)[:, None]) - mixed - mixed.T
+    return np.concatenate([[wrong.size], slope, curve.ravel()])
+
+
+def fit_preferences(shards: DataFrame, copies: tuple[int, int]) -> QualityModel:
     """Learn weights by Newton steps on the logistic loss of feature differences.
 
     With labels of one kind only there is no preference: all texts then score 0.5.
     """
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(features.shape[1]), float(np.log(THRESHOLD / (1 - THRESHOLD))))
-    rng = np.random.default_rng(seed)
-    better, worse = (rng.choice(np.flatnonzero(k), PAIRS) for k in (good, ~good))
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(FEATURES)
     for _ in range(12):
-        slope, curve = PENALTY * weights, PENALTY * np.eye(len(weights))
-        for start in range(0, PAIRS, 4096):  # a part of the pairs at a time, to save memory
-            part = slice(start, start + 4096)
-            gap = (features[better[part]] - features[worse[part]]).astype(np.float64)
-            wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-            slope = slope - gap.T @ wrong / PAIRS
-            curve += (gap * (wrong * (1 - wrong))[:, None]).T @ gap / PAIRS
-        weights = weights - np.linalg.solve(curve, slope)
-    return QualityModel(weights, float(np.quantile(features @ weights, (~good).mean(), method="midpoint")))
+        sums = fold_shards(shards, lambda good, bad, at=weights: compare(good, bad, at))
+        if not sums.size or not sums[0]:
+            return QualityModel(weights, float(np.log(THRESHOLD / (1 - THRESHOLD))))
+        slope, curve = sums[1:FEATURES + 1] / sums[0], sums[FEATURES + 1:].reshape(FEATURES, FEATURES) / sums[0]
+        step = np.linalg.solve(curve + PENALTY * np.eye(FEATURES), slope + PENALTY * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return QualityModel(weights, score_at_bad_share(shards, copies, weights))
+
+
+def score_at_bad_share(shards: DataFrame, copies: tuple[int, int], weights: np.ndarray) -> float:
+    """The quantile of all labelled scores at the share of bad labels, midway between its two neighbours."""
+    def extremes(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        scores = np.concatenate([good, bad]) @ weights
+        return np.array([scores.max(), -scores.min()])
+
+    highest, lowest = fold_shards(shards, extremes, np.maximum) * [1, -1]
+    spans = np.array([[lowest, highest]] * 2)
+    for _ in range(3):  # each time, the two neighbours are sought in a span that is EDGES times as narrow
+        edges = np.linspace(spans[:, 0], spans[:, 1], EDGES, axis=1)
+
+        def up_to(good: np.ndarray, bad: np.ndarray, edges: np.ndarray = edges) -> np.ndarray:
+            return np.concatenate([[len(x), *np.searchsorted(np.sort(x @ weights), edges.ravel(), "right")] for x in (good, bad)])
+
+        good, bad = fold_shards(shards, up_to).reshape(2, -1) / np.array(copies)[:, None]
+        total, counts = good[0] + bad[0], (good + bad)[1:].reshape(2, EDGES)
+        rank = (total - 1) * bad[0] / total
+        first = [min(int(np.searchsorted(c, r + 1 - 1e-6)), EDGES - 1) for c, r in zip(counts, (np.floor(rank), np.ceil(rank)))]
+        spans = np.array([[e[max(0, i - 1)], e[i]] for e, i in zip(edges, first)])
+    return float(spans[:, 1].mean())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the score on labelled documents: `labels` has doc_id and quality (1 good, 0 bad).
+    """Fit the score on all labelled documents: `labels` has doc_id and quality (1 good, 0 bad).
 
-    At most LABELLED_SAMPLE labels are used, chosen by a hash of the id; this also
-    bounds what is broadcast and collected. Null labels, ids and texts are left out. If nothing is left, every text passes.
+    The documents are dealt by a hash of the id to shards of about SHARD texts, where each good one is compared with
+    each bad one. If one kind is rare, its documents go to several shards, so that every shard has some.
+    Null labels, ids and texts are left out. If nothing is left, every text passes.
     """
-    sample = (labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED_SAMPLE))
+    wanted = (labels.filter("doc_id is not null and quality is not null")
+              .select("doc_id", (F.col("quality") == 1).alias("good")))
+    number = {r["good"]: r["count"] for r in wanted.groupBy("good").count().collect()}
+    shards = math.ceil(sum(number.values()) / SHARD) or 1
+    copies = tuple(min(shards, math.ceil(shards * LEAST_OF_A_KIND / number.get(kind, shards * LEAST_OF_A_KIND)))
+                   for kind in (True, False))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = text_features(batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), batch.column(1)],
-                                             ["features", "good"])
-
-    found = (docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id")
-             .select("text", (F.col("quality") == 1).alias("good"))
-             .mapInArrow(features, "features binary, good boolean").toPandas())
-    rows = np.frombuffer(b"".join(found["features"]), np.float32).reshape(-1, FEATURES)
-    return fit_preferences(rows, found["good"].to_numpy(bool))
+            rows = text_features(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary()), batch.column(2)], ["doc_id", "features", "good"])
+
+    def pack(shard: pd.DataFrame) -> pd.DataFrame:
+        kinds = (b"".join(sorted(shard["features"][shard["good"] == kind])) for kind in (True, False))
+        return pd.DataFrame([kinds], columns=["good", "bad"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    known = (flag_candidates(docs.select("doc_id", "text").filter("text is not null"), wanted).filter("_candidate")
+             .join(wanted, "doc_id").select("doc_id", "text", "good")
+             .mapInArrow(features, f"doc_id {kind}, features binary, good boolean"))
+    place = F.explode(F.sequence(F.lit(1), F.when(F.col("good"), copies[0]).otherwise(copies[1])))
+    dealt = known.withColumn("_copy", place).withColumn("shard", F.pmod(F.xxhash64("doc_id", "_copy"), F.lit(shards)))
+    packed = stage(dealt.select("shard", "features", "good").groupBy("shard").applyInPandas(pack, "good binary, bad binary"),
+                   "labelled-features")
+    # Few enough tasks to add up their sums in one place, and few enough shards in each to hold them.
+    return fit_preferences(packed.coalesce(max(32, shards // 32)), copies)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

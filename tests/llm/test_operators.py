@@ -250,6 +250,20 @@ def test_quality_on_held_out_documents(spark):
     assert len(right) > 30 and np.mean(right) > 0.95
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    seen = []
+    fit = quality.fit_preferences
+    monkeypatch.setattr(quality, "fit_preferences", lambda shards, copies: seen.append((shards, copies)) or fit(shards, copies))
+    docs = spark.range(25_000).selectExpr(
+        "id doc_id", "if(id % 1000 = 0, repeat('#%& ', 9), concat('some plain words ', id)) text", "'' source")
+    model = quality.fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 1000 > 0) quality"))
+    (shards, copies), = seen
+    good, bad = quality.fold_shards(shards, lambda good, bad: np.array([len(good), len(bad)]))
+    assert (good, bad) == (24_975 * copies[0], 25 * copies[1])
+    assert quality.fold_shards(shards, lambda good, bad: np.array([-len(bad)]), np.maximum)[0] < 0
+    assert {r.doc_id for r in quality.score_documents(docs, model).filter(f"score < {quality.THRESHOLD}").collect()} == set(range(0, 25_000, 1000))
+
+
 def test_shards_match_the_mixture(spark, odd):
     rows = spark.range(1000).selectExpr("id as doc_id", "'t' as text", "if(id % 3 = 0, 'hot', string(id % 5)) as source")
     placed = sharding.interleave(rows, 7).toPandas()
