@@ -10,14 +10,10 @@ import tempfile
 
 import pytest
 
+from compare import data_dir
 from starling.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from starling import jobs
 from starling.plans import activity, plays, quality
 from starling.schemas import EVENTS_DATA, STAR_TABLES
