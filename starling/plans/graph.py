@@ -6,7 +6,8 @@ then edge weights are summed with map-side partial aggregation. PageRank runs
 as repeated distributed joins of the rank vector with the transition table;
 the transition table is cached once, partitioned by source, each iteration
 is a single action, and the rank lineage is cut with a reliable checkpoint
-every few iterations.
+every few iterations. Ranks meet the transitions in a sort-merge join: a broadcast would
+send all of them through the driver in every iteration.
 """
 
 from __future__ import annotations
@@ -65,13 +66,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank").hint("merge"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_c")))
-        new = (flagged.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+        new = (flagged.join(contrib.withColumnRenamed("dst", "id").hint("merge"), "id", "left")
                .select("id", "has_out", (F.lit(base + damping * dangling / n)
                                          + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        delta, dangling = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
+        delta, dangling = (new.join(ranks.select("id", F.col("rank").alias("_old")).hint("merge"), "id")
                            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
                                 F.sum(F.when(~F.col("has_out"), F.col("rank")))).first())
         dangling = dangling or 0.0

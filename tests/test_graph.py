@@ -33,3 +33,12 @@ def test_pagerank_matches_dense_power_iteration(spark, sf001):
         assert abs(got[a][0] - rank[index[a]]) < 1e-8
         assert got[a][1] == int(out[index[a]])
     assert abs(sum(v[0] for v in got.values()) - 1.0) < 1e-8
+
+
+def test_ranks_are_not_sent_to_the_driver(spark):
+    nodes = spark.range(4).selectExpr("string(id) id")
+    edges = spark.range(3).selectExpr("string(id) src", "string(id + 1) dst", "1 weight")
+    ranks = graph.pagerank(nodes, edges, max_iter=1)
+    assert ranks.count() == 4
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan.split("SortMergeJoin")[1]
