@@ -22,6 +22,14 @@ def test_listeners_per_song_estimates(spark, sf001):
         assert est[s][0] == p and 1 <= est[s][1] <= p and abs(est[s][1] - l) <= 0.15 * l
 
 
+def test_sketches_of_songs_with_few_listeners_are_small(spark):
+    # Made-up plays: one listener a song. A sketch of full size takes 12 KB or more, whatever it holds.
+    songs = spark.range(20_000).selectExpr("int(id) user_id", "string(id) song_id")
+    found = plays.approx_listeners_per_song(songs)
+    assert found.where("plays = 1 and listeners_estimate = 1").count() == 20_000
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_active_estimates(spark, sf001):
     ev = jobs.log_events(spark, sf001)
     est = {r.activity_date: r.active_users_estimate for r in activity.approx_daily_active_users(ev).collect()}
