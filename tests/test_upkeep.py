@@ -143,3 +143,10 @@ def test_a_crowded_date_is_spread_over_files(spark, store):
         assert sum(r.rows for r in rows.values()) == 21_000 and len(rows) == 40
         assert all(-(-r.rows // 2000) <= r.files <= 2 * -(-r.rows // 2000) for r in rows.values())
     assert max(r.files for r in rows.values()) >= 10
+
+
+def test_plays_are_looked_up_once_to_number_them(spark, sf0001):
+    built = star.build_songplays(jobs.events(spark, sf0001), jobs.song_records(spark, sf0001), materialize=False)
+    assert built.count() == built.select("songplay_id").distinct().count() > 0
+    built.collect()
+    assert "ReusedExchange" in built._jdf.queryExecution().executedPlan().toString()
