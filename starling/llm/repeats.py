@@ -163,7 +163,7 @@ def later_strings(doc: np.ndarray, start: np.ndarray, pieces: list[bytes]) -> tu
     text[ends] = 1
     text = np.append(text, 0)
     order = suffix_array(text)
-    group = np.cumsum(common_prefixes(text, order) < LENGTH)
+    group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH)
     piece = np.searchsorted(ends, order)
     begins = np.append(ends - lengths, len(text))[piece]
     whole = order + LENGTH <= np.append(ends, 0)[piece]

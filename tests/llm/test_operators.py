@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from time import process_time
 
 import numpy as np
 import pytest
@@ -136,6 +137,18 @@ def test_suffix_arrays():
             assert symbols[a:a + n] == symbols[b:b + n] and symbols[a + n] != symbols[b + n]
 
 
+def test_suffix_arrays_take_a_few_sorts():
+    text = np.append(np.tile(RNG.integers(1, 200, 1 << 16), 4), 0)
+    at = process_time()
+    for _ in range(3):
+        np.argsort(RNG.integers(0, 1 << 60, len(text)))
+    sorts = process_time() - at
+    at = process_time()
+    order = suffixes.suffix_array(text)
+    assert suffixes.common_prefixes(text, order, 100).max() == 100
+    assert process_time() - at < 20 * sorts
+
+
 def test_repeated_strings(docs, odd):
     seen, want = set(), []
     for i, text in enumerate(TEXTS):
