@@ -81,6 +81,12 @@ def test_cube_tells_subtotals_from_null_values(spark):
     assert plays.listening_cube(fact.limit(0)).count() == 0
 
 
+def test_cube_groups_sessions_without_a_shuffle(spark):
+    fact = spark.range(0).selectExpr("current_timestamp() start_time", "1 user_id", "'free' level", "'A1' artist_id", "1 session_id")
+    plan = plays.listening_cube(fact.union(fact))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # plays by session, then listeners and cells
+
+
 def test_value_checks(spark):
     def table(name, *rows):
         schema = STAR_TABLES[name].schema
