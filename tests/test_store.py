@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.lineage import scratch_dir
 from starling.schemas import ARTISTS, USERS
+from starling.sources import store as stored
 from starling.sources.store import TableStore
 
 
@@ -89,3 +90,11 @@ def test_sql_beside_an_unrelated_temp_view(spark, store):
     store.write(users(spark, [(1, "a", "b", "F", "free")]), "users")
     assert store.sql("SELECT count(*) AS n FROM users").first().n == 1
     spark.catalog.dropTempView("unrelated_numbers")
+
+
+def test_extending_by_one_batch_broadcasts_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(stored, "in_even_files", None)  # which broadcasts the size of each part
+    for batch in range(2):
+        store.extend(spark.range(250_000).selectExpr("id", f"{batch}L batch"), "lines", "batch")
+    files = store.table("lines").groupBy("batch", F.input_file_name()).count().collect()
+    assert len(files) == 6 and all(80_000 < r["count"] < 87_000 for r in files)
