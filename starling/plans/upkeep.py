@@ -165,12 +165,12 @@ def erase_listeners(store: DatedStore, user_ids: Sequence[int]) -> DataFrame:
         return on_days(rows, days).where(~erased), parts, days
 
     kept, parts, _ = split("events_data", "userId")
-    store.write_parts(kept, "events_data", parts)
+    store.write_parts(kept, "events_data", parts, dealt=True)
     kept, parts, days = split("songplays", "user_id")
     store.write_parts(_time(kept), "time", days)  # before the plays, which tell a repeated run what is left to do
-    store.write_parts(kept, "songplays", parts)
+    store.write_parts(kept, "songplays", parts, dealt=True)
     kept, parts, _ = split("listener_days", "user_id")
-    store.write_parts(kept, "listener_days", parts)
+    store.write_parts(kept, "listener_days", parts, dealt=True)
     if store.table("users").where(F.col("user_id").isin(ids)).take(1):
         _write_dimensions(store, catalogue_too=False)
     counts = [(t, before[t], before[t] - store.read(t).count()) for t in tables]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starling import jobs
 from starling.plans import reports, star, upkeep
 from starling.schemas import STAR_BUILD_ORDER
-from starling.sources.dated import DAY, DatedStore, stored_files, with_day
+from starling.sources import dated
+from starling.sources.dated import DAY, DatedStore, in_even_files, stored_files, with_day
 from starling.sources.log_json import load_log_json_quarantine
 from starling.sources.song_json import load_song_json_quarantine
 
@@ -150,3 +151,17 @@ def test_plays_are_looked_up_once_to_number_them(spark, sf0001):
     assert built.count() == built.select("songplay_id").distinct().count() > 0
     built.collect()
     assert "ReusedExchange" in built._jdf.queryExecution().executedPlan().toString()
+
+
+def test_erasing_deals_only_times_out_again(spark, sf0001, store, monkeypatch):
+    upkeep.store_star(store, jobs.log_events(spark, sf0001), jobs.song_records(spark, sf0001))
+    dealt = []
+
+    def deal(rows, parts, *args):
+        dealt.append(rows.columns)
+        return in_even_files(rows, parts, *args)
+    monkeypatch.setattr(dated, "in_even_files", deal)
+    files = stored_files(store.read("events_data")).agg(F.sum("files")).first()[0]
+    upkeep.erase_listeners(store, [1000])
+    assert dealt == [store.read("time").columns]
+    assert stored_files(store.read("events_data")).agg(F.sum("files")).first()[0] <= 2 * files
