@@ -55,7 +55,7 @@ def store_star(store: DatedStore, log: DataFrame, catalogue: DataFrame) -> None:
     store.write(catalogue.withColumn("load", F.lit(0).cast("long")), "song_data")
     events = store.read("events_data")
     store.write(_listener_days(events), "listener_days")
-    store.write(_songplays(events, store.table("song_data"), 0), "songplays")
+    store.write(_songplays(events, store.table("song_data"), 0), "songplays", like=star.plays(events))
     store.write(_time(store.read("songplays")), "time")
     _write_dimensions(store)
 

@@ -165,3 +165,9 @@ def test_erasing_deals_only_times_out_again(spark, sf0001, store, monkeypatch):
     upkeep.erase_listeners(store, [1000])
     assert dealt == [store.read("time").columns]
     assert stored_files(store.read("events_data")).agg(F.sum("files")).first()[0] <= 2 * files
+
+
+def test_parts_can_be_sized_by_other_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "id div 500 part")
+    got = in_even_files(rows, ["part"], 100, like=rows.where("part = 0"))
+    assert sorted(got.collect()) == sorted(rows.collect())  # also of the part that `like` lacks
